@@ -1,7 +1,7 @@
 """Compare a Spark result with a SQL statement run on DuckDB over the same Parquet tables.
 
-Timestamps are compared as microseconds since the epoch and dates as ISO text, so instants far
-outside Python's datetime range compare exactly too.
+Timestamps are compared as microseconds since the epoch and dates as days since the epoch, so
+instants far outside Python's datetime range compare exactly too.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
         if t.startswith("TIMESTAMP"):
             exprs.append(f'epoch_us("{c}") AS "{c}"')
         elif t == "DATE":
-            exprs.append(f'CAST("{c}" AS VARCHAR) AS "{c}"')
+            exprs.append(f'date_diff(\'day\', DATE \'1970-01-01\', "{c}") AS "{c}"')
         else:
             exprs.append(f'"{c}"')
     con.execute(f"CREATE TEMP TABLE _r AS {sql}")
@@ -48,7 +48,7 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
             exprs.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name))
         elif isinstance(f.dataType, T.DateType):
-            exprs.append(F.col(f.name).cast("string").alias(f.name))
+            exprs.append(F.unix_date(F.col(f.name)).alias(f.name))
         else:
             exprs.append(F.col(f.name))
     return df.columns, [tuple(r) for r in df.select(*exprs).collect()]

@@ -8,7 +8,7 @@ so the good table and the quarantine always partition the input exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userpulse.functions.parsing import (
@@ -62,21 +62,26 @@ def parse_behavior(messages: DataFrame, value_col: str = "value") -> DataFrame:
     return typed.withColumn("reason", reason).drop("_fields")
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per stored message; copies share (kafka_partition, msg_offset) and are identical."""
-    return feed.dropDuplicates(FEED_KEY)
+def behavior_rows(feed: DataFrame, where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Typed behaviour rows, one per distinct message, malformed messages left out.
 
-
-def behavior_rows(feed: DataFrame) -> DataFrame:
-    """Typed behaviour rows, one per distinct message, malformed messages left out."""
-    parsed = parse_behavior(distinct_messages(feed.select(*FEED_KEY, "value")))
-    return parsed.where(F.col("reason").isNull()).select(*FEED_KEY, *BEHAVIOR_COLUMNS)
+    ``where`` filters the valid rows and ``columns`` (default: all typed columns) picks what to
+    keep besides the message key. Stored copies of a message are identical in every column, so
+    deduplicating on the key together with the kept columns is exact; filtering and projecting
+    first means the deduplication shuffle carries only the rows and columns a job needs, and
+    keeping every column in the grouping key lets Spark use a hash aggregate.
+    """
+    parsed = parse_behavior(feed.select(*FEED_KEY, "value"))
+    valid = parsed.where(F.col("reason").isNull())
+    if where is not None:
+        valid = valid.where(where)
+    return valid.select(*FEED_KEY, *(columns or BEHAVIOR_COLUMNS)).distinct()
 
 
 def behavior_rejects(feed: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct malformed message, value unchanged, with its reason."""
-    parsed = parse_behavior(distinct_messages(feed.select(*FEED_KEY, "value")))
-    return parsed.where(F.col("reason").isNotNull()).select(*FEED_KEY, "value", "reason")
+    parsed = parse_behavior(feed.select(*FEED_KEY, "value"))
+    return parsed.where(F.col("reason").isNotNull()).select(*FEED_KEY, "value", "reason").distinct()
 
 
 # ---------------------------------------------------------------------------------------------
@@ -139,17 +144,18 @@ def _event_reason(key_col: str) -> F.Column:
 def clean_events(events: DataFrame, id_col: str, key_col: str, columns: list[str]) -> DataFrame:
     """One row per distinct ``id_col`` with ``key_col`` and ``event_time`` present.
 
-    Copies of one event are identical, so deduplicating on the id alone is exact. The epoch
-    seconds become a UTC instant; all other columns are kept verbatim.
+    Copies of one event are identical in every column, so a distinct over the id and the kept
+    columns is exactly one row per id (and runs as a hash aggregate). The epoch seconds become a
+    UTC instant; all other columns are kept verbatim.
     """
-    deduped = events.select(id_col, *columns).dropDuplicates([id_col])
+    deduped = events.select(id_col, *columns).distinct()
     kept = deduped.where(F.col(key_col).isNotNull() & F.col("event_time").isNotNull())
     return kept.withColumn("event_time", F.timestamp_seconds("event_time"))
 
 
 def event_rejects(events: DataFrame, id_col: str, key_col: str, columns: list[str]) -> DataFrame:
     """Quarantine: one row per distinct event lacking ``key_col`` or ``event_time``, unchanged."""
-    deduped = events.select(id_col, *columns).dropDuplicates([id_col])
+    deduped = events.select(id_col, *columns).distinct()
     rejected = deduped.where(F.col(key_col).isNull() | F.col("event_time").isNull())
     return rejected.withColumn("reason", _event_reason(key_col))
 

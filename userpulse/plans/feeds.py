@@ -8,7 +8,7 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from userpulse.operators import ingest
 from userpulse.sources.tables import read_table
@@ -30,9 +30,12 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_events", ["order_event_id", *ingest.ORDER_COLUMNS])
 
 
-def behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed behaviour rows (see ``parse_behavior_feed``); the input of the item leaderboards."""
-    return ingest.behavior_rows(_feed(spark, tables_dir))
+def behavior(
+    spark: SparkSession, tables_dir: str, where: Column | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """Typed behaviour rows (see ``parse_behavior_feed``), optionally filtered and narrowed to
+    ``columns`` before deduplication; the input of the item leaderboards."""
+    return ingest.behavior_rows(_feed(spark, tables_dir), where, columns)
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:

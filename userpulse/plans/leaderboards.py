@@ -30,9 +30,8 @@ URL_LATENESS = "10 seconds"
 URL_LATENESS_MICROS = 10_000_000
 
 
-def _views(spark: SparkSession, tables_dir: str, behavior: str = "pv") -> DataFrame:
-    rows = feeds.behavior(spark, tables_dir)
-    return rows.where(F.col("behavior") == behavior)
+def _views(spark: SparkSession, tables_dir: str, behavior: str = "pv", key: str = "item_id") -> DataFrame:
+    return feeds.behavior(spark, tables_dir, F.col("behavior") == behavior, [key, "event_time"])
 
 
 def _gets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +61,8 @@ def hot_buy_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 3 categories by page views per 1-hour window sliding by 5 minutes."""
-    return windows.leaderboard(_views(spark, tables_dir), "event_time", "category_id", ITEM_WINDOW, ITEM_SLIDE, TOP_N)
+    rows = _views(spark, tables_dir, key="category_id")
+    return windows.leaderboard(rows, "event_time", "category_id", ITEM_WINDOW, ITEM_SLIDE, TOP_N)
 
 
 def item_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
