@@ -31,13 +31,14 @@ REQUEST_COLUMNS = ["ip", "user_id", "event_time", "method", "url"]
 # Behaviour messages: "userId,itemId,categoryId,behavior,epochSeconds", no header or quoting.
 
 
-def parse_behavior(messages: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_behavior(messages: DataFrame, value_col: str = "value", with_reason: bool = True) -> DataFrame:
     """Add the typed behaviour fields and ``reason`` to each message.
 
     ``reason`` is the first that applies: ``null_value``, ``too_few_fields`` (fewer than 5
     comma-separated fields) or ``bad_integer`` (field 0, 1, 2 or 4 is not an integer of its
     type, or the epoch seconds leave the timestamp range). Extra fields are ignored; the
-    behaviour text is kept verbatim.
+    behaviour text is kept verbatim. A message is valid exactly when all five typed fields are
+    non-null, which is the cheaper test when ``reason`` is not needed.
     """
     fields = messages.withColumn("_fields", split_fields(F.col(value_col), ","))
     typed = fields.select(
@@ -59,6 +60,8 @@ def parse_behavior(messages: DataFrame, value_col: str = "value") -> DataFrame:
             F.lit("bad_integer"),
         )
     )
+    if not with_reason:
+        return typed.drop("_fields")
     return typed.withColumn("reason", reason).drop("_fields")
 
 
@@ -71,8 +74,14 @@ def behavior_rows(feed: DataFrame, where: Column | None = None, columns: list[st
     first means the deduplication shuffle carries only the rows and columns a job needs, and
     keeping every column in the grouping key lets Spark use a hash aggregate.
     """
-    parsed = parse_behavior(feed.select(*FEED_KEY, "value"))
-    valid = parsed.where(F.col("reason").isNull())
+    parsed = parse_behavior(feed.select(*FEED_KEY, "value"), with_reason=False)
+    valid = parsed.where(
+        F.col("user_id").isNotNull()
+        & F.col("item_id").isNotNull()
+        & F.col("category_id").isNotNull()
+        & F.col("behavior").isNotNull()
+        & F.col("event_time").isNotNull()
+    )
     if where is not None:
         valid = valid.where(where)
     return valid.select(*FEED_KEY, *(columns or BEHAVIOR_COLUMNS)).distinct()

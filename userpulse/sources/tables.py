@@ -9,7 +9,36 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``; selecting ``columns`` lets the scan prune the rest."""
+def _parallelism(spark: SparkSession) -> int | None:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return None
+
+
+def read_table(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    columns: list[str] | None = None,
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``.
+
+    Selecting ``columns`` lets the scan prune the rest. Parquet is split by row group, so a
+    small table written as one row group would be parsed by a single task; when the scan yields
+    fewer splits than ``min_partitions`` (default: the session's parallelism) its rows are
+    spread round-robin first. Large tables arrive in many splits and are left as they are.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    target = min_partitions or _parallelism(spark)
+    if target:
+        try:
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            splits = target
+        if splits < target:
+            df = df.repartition(target)
+    return df
