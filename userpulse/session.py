@@ -7,8 +7,14 @@ the data and skewed join partitions are split at run time.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
+
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 # Settings every userpulse session should carry; callers may override any of them.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,3 +60,30 @@ def work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
     return value.rstrip("/")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``userpulse`` importable in the executors' Python workers.
+
+    Keyed-state and pandas steps run Python on the executors, where functions are loaded by
+    module name. The package is zipped once per application and added with ``addPyFile``, which
+    is what ``--py-files`` does at submit time; clusters that install the package on every node
+    need nothing. Spark distributes the zip itself.
+    """
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect: the package must be installed on the server
+        return
+    app = context.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="userpulse-pyfiles-"), "userpulse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    context.addPyFile(archive)
+    _SHIPPED.add(app)
