@@ -6,7 +6,7 @@ come before them any more. Released events drive a small per-key machine; the st
 the unreleased buffer and what a future event could still match, and is removed as soon as
 nothing can. An event-time timeout wakes a key when the watermark passes its next release or
 deadline, so results come out even if the key receives no further events. Rows already below
-the watermark when they arrive are late and are dropped by Spark before they reach the state.
+the watermark when they arrive are late and are dropped.
 
 All times inside the state are epoch microseconds, so no timestamp ever has to fit pandas'
 nanosecond range.
@@ -29,6 +29,9 @@ ORDER_DELAY = "1 millisecond"
 HORIZON_US = 2_000_000
 DEADLINE_US = 900_000_000
 
+# Last instant representable as a pandas timestamp (nanoseconds in 64 bits), in microseconds.
+_CLOCK_LIMIT_US = 9_223_372_036_854_775
+
 _BUFFER = "buf_id array<bigint>, buf_us array<bigint>, buf_type array<string>, buf_ip array<string>"
 
 PAIR_SCHEMA = "first_login_id bigint, next_login_id bigint, user_id bigint, ip string, event_type string"
@@ -47,13 +50,16 @@ ORDER_STATE = f"{_BUFFER}, open_id array<bigint>, open_us array<bigint>"
 
 
 def _buffered(state: GroupState, batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """The key's unreleased events plus the new ones, deduplicated by id, sorted by (us, id)."""
+    """The key's unreleased events plus the new ones that are not late, deduplicated by id and
+    sorted by (us, id). A new event below the watermark is late: its place in the order has
+    already been given away, so it is dropped."""
+    watermark = _watermark_us(state)
     frames = []
     if state.exists:
         s = state.get
         frames.append(pd.DataFrame({"id": s[0], "us": s[1], "type": s[2], "ip": s[3]}))
     for pdf in batches:
-        frames.append(pdf[["id", "us", "type", "ip"]])
+        frames.append(pdf.loc[pdf["us"] >= watermark, ["id", "us", "type", "ip"]])
     if not frames:
         return pd.DataFrame({"id": [], "us": [], "type": [], "ip": []})
     events = pd.concat(frames, ignore_index=True)
@@ -80,10 +86,16 @@ def _watermark_us(state: GroupState) -> int:
 
 
 def _keyed_events(events: DataFrame, key: str, id_col: str, delay: str, keep=None) -> DataFrame:
-    """Project events to (key, id, us, type, ip) with a watermark on event_time."""
-    timed = events.withWatermark("event_time", delay)
+    """Project events to (key, id, us, type, ip, clock) with a watermark on ``clock``.
+
+    ``clock`` is the event time capped at the last instant pandas can hold (year 2262); it only
+    feeds the watermark, which is identical for every real event time. The exact time travels
+    as microseconds in ``us``.
+    """
+    clock = F.least(F.col("event_time"), F.timestamp_micros(F.lit(_CLOCK_LIMIT_US)))
+    timed = events.withColumn("clock", clock).withWatermark("clock", delay)
     if keep is not None:
-        timed = timed.where(after_watermark(keep, "event_time"))
+        timed = timed.where(after_watermark(keep, "clock"))
     ip = F.col("ip") if "ip" in events.columns else F.lit(None).cast("string")
     return timed.select(
         F.col(key),
@@ -91,7 +103,7 @@ def _keyed_events(events: DataFrame, key: str, id_col: str, delay: str, keep=Non
         F.unix_micros("event_time").alias("us"),
         F.col("event_type").alias("type"),
         ip.alias("ip"),
-        "event_time",
+        "clock",
     )
 
 
