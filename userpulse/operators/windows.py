@@ -13,6 +13,8 @@ nothing. Batch and streaming inputs share ``sliding_counts``; streams rank each
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,14 +26,25 @@ def sliding_counts(
     size: str,
     slide: str | None = None,
     count_name: str = "view_count",
+    counts_in: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Rows per key and window: window_start, window_end, keys..., ``count_name``.
 
     ``size`` and ``slide`` are durations such as ``'1 hour'`` and ``'5 minutes'``; a missing
-    slide gives tumbling windows. Each row counts in every window with start <= t < end.
+    slide gives tumbling windows. Each row counts in every window with start <= t < end, or,
+    with ``counts_in``, only in the windows for which ``counts_in(window)`` holds (the window is
+    a struct of start and end; other columns of the row may be used too).
     """
     window = F.window(time_col, size, slide or size)
-    counted = rows.groupBy(window.alias("window"), *keys).agg(F.count(F.lit(1)).alias(count_name))
+    if counts_in is None:
+        counted = rows.groupBy(window.alias("window"), *keys).agg(F.count(F.lit(1)).alias(count_name))
+    else:
+        expanded = rows.select(window.alias("window"), "*")
+        counted = (
+            expanded.where(counts_in(F.col("window")))
+            .groupBy("window", *keys)
+            .agg(F.count(F.lit(1)).alias(count_name))
+        )
     return counted.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -65,11 +78,13 @@ def leaderboard(
     slide: str | None,
     n: int = 3,
     count_name: str = "view_count",
+    counts_in: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Top ``n`` keys per sliding window: window_end, rank, key, ``count_name``.
 
-    Ranked by count descending, then key ascending (strings by code point).
+    Ranked by count descending, then key ascending (strings by code point). ``counts_in`` is
+    passed to ``sliding_counts``.
     """
-    counts = sliding_counts(rows, time_col, [key], size, slide, count_name)
+    counts = sliding_counts(rows, time_col, [key], size, slide, count_name, counts_in)
     ranked = top_n(counts, "window_end", [F.col(count_name).desc(), F.col(key).asc()], n)
     return ranked.select("window_end", "rank", key, count_name)

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from userpulse.operators import ingest
+from userpulse.sources.kafka import distinct_values, publish_values
 from userpulse.sources.tables import read_table
 
 
-def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "behavior_feed", ["kafka_partition", "msg_offset", "value"])
+def _feed(spark: SparkSession, tables_dir: str, with_arrival: bool = False) -> DataFrame:
+    arrival = ["msg_time"] if with_arrival else []
+    return read_table(spark, tables_dir, "behavior_feed", ["kafka_partition", "msg_offset", *arrival, "value"])
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,8 +36,10 @@ def behavior(
     spark: SparkSession, tables_dir: str, where: Column | None = None, columns: list[str] | None = None
 ) -> DataFrame:
     """Typed behaviour rows (see ``parse_behavior_feed``), optionally filtered and narrowed to
-    ``columns`` before deduplication; the input of the item leaderboards."""
-    return ingest.behavior_rows(_feed(spark, tables_dir), where, columns)
+    ``columns`` before deduplication; the input of the item leaderboards. ``columns`` may name
+    the arrival time ``msg_time`` too."""
+    feed = _feed(spark, tables_dir, with_arrival="msg_time" in (columns or []))
+    return ingest.behavior_rows(feed, where, columns)
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,6 +57,19 @@ def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.clean_orders(_orders(spark, tables_dir))
 
 
+def behavior_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value of every distinct stored message with a non-null value, malformed or not,
+    byte for byte: what a replay publishes to the behaviour topic."""
+    return distinct_values(read_table(spark, tables_dir, "behavior_feed", ["kafka_partition", "msg_offset", "value"]))
+
+
+def publish_behavior_feed(
+    spark: SparkSession, tables_dir: str, bootstrap_servers: str, topic: str = "hotitems"
+) -> None:
+    """Publish every distinct stored message as one unkeyed string message to ``topic``."""
+    publish_values(behavior_feed_messages(spark, tables_dir), bootstrap_servers, topic)
+
+
 def parse_behavior_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behaviour messages as typed rows, one per distinct message, malformed ones left out."""
     return behavior(spark, tables_dir)
@@ -209,3 +226,7 @@ SELECT *, CASE WHEN order_id IS NULL THEN 'null_order_id' ELSE 'null_event_time'
 FROM (SELECT DISTINCT order_event_id, order_id, event_type, event_time FROM order_events)
 WHERE order_id IS NULL OR event_time IS NULL
 """
+
+BEHAVIOR_FEED_PUBLISH_SQL = """
+SELECT value FROM (SELECT DISTINCT kafka_partition, msg_offset, value FROM behavior_feed WHERE value IS NOT NULL)
+"""

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userpulse.functions.text import REPORT_TIME_FORMAT_MS, utc_text
+from userpulse.functions.timeutil import MICROS_PER_HOUR, floor_div
 from userpulse.operators import ingest, reports, windows
-from userpulse.operators.disorder import high_water
+from userpulse.operators.disorder import arrival_high_water, high_water
 from userpulse.plans import feeds
 from userpulse.sources.tables import read_table
 
@@ -112,6 +113,17 @@ def requests_with_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
     return high_water(parsed, ["source_file"], "line_id", "event_time")
 
 
+def _counts_before_close(lateness: str | None = None):
+    """Window filter: the window was still open when the row arrived, i.e. its end is after the
+    high-water time of earlier arrivals (less the tolerated ``lateness``)."""
+
+    def counts_in(window):
+        cut = F.col("high_time") if lateness is None else F.col("high_time") - F.expr(f"INTERVAL {lateness}")
+        return F.col("high_time").isNull() | (window["end"] > cut)
+
+    return counts_in
+
+
 def hot_urls_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot urls where a line too late for an already closed window does not count there.
 
@@ -119,18 +131,28 @@ def hot_urls_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     tolerance, has reached the window end; the line still counts in its other windows.
     """
     rows = requests_with_high_water(spark, tables_dir).where(F.col("method") == "GET")
-    open_window = F.col("high_time").isNull() | (
-        F.col("window.end") > F.col("high_time") - F.expr(f"INTERVAL {URL_LATENESS}")
+    return windows.leaderboard(
+        rows, "event_time", "url", URL_WINDOW, URL_SLIDE, TOP_N, counts_in=_counts_before_close(URL_LATENESS)
     )
-    expanded = rows.select(F.window("event_time", URL_WINDOW, URL_SLIDE).alias("window"), "url", "high_time")
-    counts = (
-        expanded.where(open_window)
-        .groupBy("window", "url")
-        .agg(F.count(F.lit(1)).alias("view_count"))
-        .select(F.col("window.end").alias("window_end"), "url", "view_count")
+
+
+def hot_items_as_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot items as a job with an ascending watermark reports them when messages arrive out of
+    order: read in arrival order (msg_time, partition, offset), the watermark trails the latest
+    event time read so far by 1 ms, and a message does not count in windows that had already
+    closed when it arrived. Every valid message advances the watermark, whatever its behaviour.
+    """
+    rows = feeds.behavior(spark, tables_dir, columns=["msg_time", "item_id", "behavior", "event_time"])
+    marked = arrival_high_water(
+        rows,
+        ["msg_time", "kafka_partition", "msg_offset"],
+        floor_div(F.unix_micros("msg_time"), MICROS_PER_HOUR),
+        "event_time",
+    )
+    views = marked.where(F.col("behavior") == "pv")
+    return windows.leaderboard(
+        views, "event_time", "item_id", ITEM_WINDOW, ITEM_SLIDE, TOP_N, counts_in=_counts_before_close()
     )
-    ranked = windows.top_n(counts, "window_end", [F.col("view_count").desc(), F.col("url").asc()], TOP_N)
-    return ranked.select("window_end", "rank", "url", "view_count")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -251,3 +273,32 @@ SELECT make_timestamp(end_us) AS window_end, CAST(rk AS INTEGER) AS rank, url, n
 FROM ranked WHERE rk <= 3
 """
 )
+
+HOT_ITEMS_AS_ARRIVED_SQL = (
+    feeds.FEED_CTE
+    + """,
+arrived AS (
+  SELECT p.*, m.msg_time FROM parsed_feed p
+  JOIN (SELECT DISTINCT kafka_partition, msg_offset, msg_time FROM behavior_feed) m
+  USING (kafka_partition, msg_offset)
+),
+marked AS (
+  SELECT *, max(event_time) OVER (ORDER BY msg_time, kafka_partition, msg_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_time
+  FROM arrived
+),
+counted AS (
+  SELECT end_us, item_id, count(*) AS n FROM (
+    SELECT ((epoch_us(event_time) // 300000000) + i) * 300000000 AS end_us, item_id, high_time
+    FROM marked, range(1, 13) t(i) WHERE behavior = 'pv'
+  )
+  WHERE high_time IS NULL OR end_us > epoch_us(high_time)
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY end_us ORDER BY n DESC, item_id) AS rk FROM counted
+)
+SELECT make_timestamp(end_us) AS window_end, CAST(rk AS INTEGER) AS rank, item_id, n AS view_count
+FROM ranked WHERE rk <= 3
+"""
+)

@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import hour_start, utc_day
+from userpulse.functions.timeutil import floor_div, hour_start, utc_day
 from userpulse.operators import sequences
+from userpulse.operators.disorder import arrival_high_water
 from userpulse.plans import feeds
 
 # Flush-timer delay of the burst detector, and the pair horizon of the consecutive detector.
@@ -118,6 +119,83 @@ def consecutive_failures_by_ip(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+# Arrival-order model of the burst detector's timers: the watermark after each arrival is the
+# latest event time read so far less 1 ms, and a timer fires when the watermark reaches it.
+WATERMARK_LAG_MICROS = 1_000
+# Arrival positions (login ids) per scan chunk, and the position of the end of the input.
+ARRIVAL_CHUNK = 1_000_000
+END_OF_INPUT = 9_223_372_036_854_775_807
+
+
+def timer_bursts_as_arrived(logins: DataFrame, within_micros: int = HORIZON_MICROS) -> DataFrame:
+    """Bursts as the flush timers of a per-user buffer fire when events are read in arrival
+    order (login_id) under an ascending watermark, late events included.
+
+    Each failure joins its user's buffer on arrival and sets a timer ``within`` after its event
+    time. A timer fires at the first arrival that lifts the watermark to it; one set when the
+    watermark had already passed it fires at the next lift of the watermark; at the end of the
+    input every timer fires. A firing empties the whole buffer, so a failure is flushed by the
+    first firing of its user at or after its own arrival, and failures flushed together form a
+    burst; its alert is the buffer's head, the earliest arrival.
+
+    Three scans compute this without joins: the next arrival that sets a new high event time,
+    the first arrival at or past each timer, and per user the first firing at or after each
+    failure. Columns: user_id, failures, first (struct login_id, ip, event_time).
+    """
+    events = logins.withColumn("_us", F.unix_micros("event_time"))
+    arrival_chunk = floor_div(F.col("login_id"), ARRIVAL_CHUNK)
+    highs = arrival_high_water(events, ["login_id"], arrival_chunk, "_us", "_high")
+    lifts = highs.withColumn("_lift", F.col("_high").isNull() | (F.col("_us") > F.col("_high")))
+    lifts = lifts.withColumn("_stream", F.lit(0))
+    with_next_lift = sequences.keyed_scan(
+        lifts, ["_stream"], arrival_chunk, ["login_id"],
+        F.when(F.col("_lift"), F.col("login_id")), "min", True, "_next_lift",
+    )
+
+    failures = with_next_lift.where(F.col("event_type") == FAIL)
+    fire_at_us = F.col("_us") + F.lit(within_micros + WATERMARK_LAG_MICROS)
+    probes = failures.select(
+        "_stream", "login_id", "user_id", "ip", "event_time", "_next_lift",
+        fire_at_us.alias("_sort"), F.lit(0).alias("_kind"),
+    )
+    readings = with_next_lift.select("_stream", "login_id", F.col("_us").alias("_sort"), F.lit(1).alias("_kind"))
+    reached = sequences.keyed_scan(
+        probes.unionByName(readings, allowMissingColumns=True),
+        ["_stream"], floor_div(F.col("_sort"), sequences.DEFAULT_CHUNK_MICROS), ["_sort", "_kind", "login_id"],
+        F.when(F.col("_kind") == 1, F.col("login_id")), "min", True, "_reached",
+    ).where(F.col("_kind") == 0)
+
+    fire = (
+        F.when(F.col("_reached") > F.col("login_id"), F.col("_reached"))
+        .when(F.col("_reached").isNotNull(), F.coalesce(F.col("_next_lift"), F.lit(END_OF_INPUT)))
+        .otherwise(F.lit(END_OF_INPUT))
+    )
+    timed = reached.select("user_id", "login_id", "ip", "event_time", fire.alias("_fire"))
+    arrivals = timed.select("user_id", "login_id", "ip", "event_time", F.col("login_id").alias("_pos"), F.lit(0).alias("_kind"))
+    firings = timed.select("user_id", "login_id", F.col("_fire").alias("_pos"), F.lit(1).alias("_kind"))
+    flushed = sequences.keyed_scan(
+        arrivals.unionByName(firings, allowMissingColumns=True),
+        ["user_id"], floor_div(F.col("_pos"), ARRIVAL_CHUNK), ["_pos", "_kind", "login_id"],
+        F.when(F.col("_kind") == 1, F.col("_pos")), "min", True, "_flush",
+    ).where(F.col("_kind") == 0)
+
+    return flushed.groupBy("user_id", "_flush").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.min(F.struct("login_id", "ip", "event_time")).alias("first"),
+    )
+
+
+def login_fail_bursts_as_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Burst alerts as the flush timers fire when the watermark lags behind arrivals."""
+    found = timer_bursts_as_arrived(feeds.logins(spark, tables_dir))
+    return found.where(F.col("failures") >= MIN_FAILURES).select(
+        F.col("first.login_id").alias("login_id"),
+        "user_id",
+        F.col("first.ip").alias("ip"),
+        F.col("first.event_time").alias("event_time"),
+    )
+
+
 def login_alerts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and UTC day: burst alerts (by alert time) and failure pairs (by first event)."""
     logins = feeds.logins(spark, tables_dir)

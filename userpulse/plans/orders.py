@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import MICROS_PER_SECOND, hour_start, whole_seconds_between
+from userpulse.functions.timeutil import MICROS_PER_SECOND, floor_div, hour_start, whole_seconds_between
 from userpulse.operators import sequences
+from userpulse.operators.disorder import arrival_high_water
 from userpulse.plans import feeds
 from userpulse.session import work_dir
 
@@ -51,6 +52,24 @@ def payment_outcomes(orders: DataFrame, deadline_micros: int = DEADLINE_MICROS)
     )
 
 
+def on_time_events(orders: DataFrame, chunk_ids: int = 1_000_000) -> DataFrame:
+    """The order events an ascending-watermark stream keeps when read in arrival order
+    (order_event_id): an event whose time is before the latest event time already read is late
+    and dropped, whatever its type."""
+    marked = arrival_high_water(
+        orders, ["order_event_id"], floor_div(F.col("order_event_id"), chunk_ids), "event_time"
+    )
+    kept = marked.where(F.col("high_time").isNull() | (F.col("event_time") >= F.col("high_time")))
+    return kept.drop("high_time")
+
+
+def order_outcomes_as_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order outcomes as a job with an ascending watermark emits them when events arrive out of
+    order: late events are dropped before matching, so a late pay leaves its create timed out
+    and a late create gets no outcome. At the end of the input every open deadline expires."""
+    return payment_outcomes(on_time_events(feeds.orders(spark, tables_dir))).select(*OUTCOME_COLUMNS)
+
+
 def order_payment_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each create, 'success' if paid within 15 minutes, else 'timeout'."""
     return payment_outcomes(feeds.orders(spark, tables_dir)).select(*OUTCOME_COLUMNS)
@@ -279,3 +298,16 @@ SELECT date_trunc('hour', create_time) AS hour_start, count(*) AS creates,
          AS max_pay_seconds
 FROM outcomes GROUP BY 1
 """
+
+ORDER_OUTCOMES_AS_ARRIVED_SQL = _OUTCOMES_CTE.replace(
+    "cp AS (SELECT * FROM clean_orders WHERE event_type IN ('create', 'pay')),",
+    """marked AS (
+  SELECT *, max(event_time) OVER (ORDER BY order_event_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_time
+  FROM clean_orders
+),
+cp AS (
+  SELECT order_event_id, order_id, event_type, event_time FROM marked
+  WHERE event_type IN ('create', 'pay') AND (high_time IS NULL OR event_time >= high_time)
+),""",
+) + "SELECT create_event_id, order_id, outcome, create_time, pay_event_id, pay_time FROM outcomes"

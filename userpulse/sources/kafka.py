@@ -47,10 +47,14 @@ def read_kafka(
 
 
 def distinct_values(feed: DataFrame) -> DataFrame:
-    """One value per distinct stored message with a non-null value, text unchanged."""
+    """One value per distinct stored message with a non-null value, text unchanged.
+
+    Stored copies of a message are identical, so the distinct runs over (partition, offset,
+    value) as a hash aggregate."""
     return (
         feed.where(F.col("value").isNotNull())
-        .dropDuplicates(["kafka_partition", "msg_offset"])
+        .select("kafka_partition", "msg_offset", "value")
+        .distinct()
         .select("value")
     )
 
