@@ -103,3 +103,12 @@ def test_ingest_matches_sql(spark, scale, name, sql):
     folder = tables_dir(scale)
     job = feeds.behavior_feed_messages if name == "behavior_feed_publish" else getattr(feeds, name)
     assert_same_rows(job(spark, folder), sql, folder) > 0
+
+
+def test_text_file_inputs(spark, tmp_path):
+    (tmp_path / "behavior.csv").write_text("1,10,100,pv,1511658000\nbad line\n1,10,100,pv,1511658000\n")
+    (tmp_path / "access.log").write_text(LOG_LINES[0] + "\n" + LOG_LINES[2] + "\n")
+    rows = feeds.behavior_from_text(spark, str(tmp_path / "behavior.csv")).collect()
+    assert [(r.user_id, r.item_id, r.behavior) for r in rows] == [(1, 10, "pv"), (1, 10, "pv")]
+    requests = feeds.requests_from_text(spark, str(tmp_path / "access.log")).collect()
+    assert [(r.ip, r.url) for r in requests] == [("10.0.0.1", "/a")]

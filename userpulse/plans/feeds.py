@@ -9,8 +9,10 @@ check.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from userpulse.operators import ingest
+from userpulse.sources.files import read_lines
 from userpulse.sources.kafka import distinct_values, publish_values
 from userpulse.sources.tables import read_table
 
@@ -57,6 +59,26 @@ def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.clean_orders(_orders(spark, tables_dir))
 
 
+def behavior_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Typed behaviour rows from plain CSV text files (one message per line, no header), for
+    inputs that never went through the topic. Each line is named by its file and position, so a
+    line repeated in the files counts again, as a re-sent message would."""
+    lines = read_lines(spark, path).select(
+        F.hash(F.input_file_name()).alias("kafka_partition"),
+        F.monotonically_increasing_id().alias("msg_offset"),
+        F.col("value"),
+    )
+    return ingest.behavior_rows(lines)
+
+
+def requests_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Typed access-log requests from plain log files, one request per line."""
+    lines = read_lines(spark, path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
+    )
+    return ingest.request_rows(lines)
+
+
 def behavior_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The value of every distinct stored message with a non-null value, malformed or not,
     byte for byte: what a replay publishes to the behaviour topic."""

@@ -41,3 +41,16 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     full = StructType(list(schema.fields))
     full.add("batch_id", "long")
     return spark.read.schema(full).parquet(path).drop("batch_id")
+
+
+def to_console(rows: DataFrame, checkpoint_path: str, output_mode: str = "append", trigger: dict | None = None):
+    """Print every result row of a stream as it is emitted (the console sink), untruncated."""
+    writer = (
+        rows.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint_path)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
