@@ -152,7 +152,7 @@ def test_bursts_as_arrived_match_timer_simulation(spark, seed):
     assert got == _simulate_timers(rows)
 
 
-def test_login_fixtures(spark):
+def test_login_examples(spark):
     # Login events in arrival order (login_id); epoch seconds.
     logins_a = [(0, 1, "192.168.0.1", "fail", 1558430842), (1, 1, "192.168.0.2", "fail", 1558430843),
                 (2, 1, "192.168.0.3", "fail", 1558430844), (3, 2, "192.168.10.10", "success", 1558430845)]
@@ -213,7 +213,7 @@ def test_order_outcome_edges(spark, events, expected):
     assert got == expected
 
 
-def test_order_fixture(spark):
+def test_order_example(spark):
     rows = [(0, 1, "create", 1558430842), (1, 2, "create", 1558430843), (2, 1, "pay", 1558436842),
             (3, 2, "pay", 1558430844)]
     folder = write_tables(spark, order_events=rows)

@@ -30,7 +30,7 @@ def user_daily_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL.
+# The same results in plain SQL.
 
 BEHAVIOR_HOURLY_COUNTS_SQL = feeds.FEED_CTE + """
 SELECT make_timestamp((epoch_us(event_time) // 3600000000) * 3600000000) AS hour_start, behavior,

@@ -133,7 +133,7 @@ def order_event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL. FEED_CTE and LOG_CTE are WITH-clause prefixes shared by the queries that read
+# The same results in plain SQL. FEED_CTE and LOG_CTE are WITH-clause prefixes shared by the queries that read
 # the parsed feed (``parsed_feed``, ``feed_checked``) or the parsed log (``parsed_log``,
 # ``log_checked``).
 

@@ -156,7 +156,7 @@ def hot_items_as_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL. An event at t lies in the windows ending at (floor(t / slide) + i) * slide for
+# The same results in plain SQL. An event at t lies in the windows ending at (floor(t / slide) + i) * slide for
 # i = 1 .. size / slide.
 
 

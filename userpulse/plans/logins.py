@@ -224,7 +224,7 @@ def login_failure_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL, written with a RANGE frame and lead() over whole keys.
+# The same results in plain SQL, written with a RANGE frame and lead() over whole keys.
 
 _BURSTS_CTE = (
     feeds.LOGIN_CTE

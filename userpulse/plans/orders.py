@@ -211,7 +211,7 @@ def order_outcomes_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL, written with whole-key window frames and NOT EXISTS.
+# The same results in plain SQL, written with whole-key window frames and NOT EXISTS.
 
 _OUTCOMES_CTE = (
     feeds.ORDER_CTE

@@ -106,7 +106,7 @@ def input_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL.
+# The same results in plain SQL.
 
 LATE_ACCESS_LINES_SQL = feeds.LOG_CTE + """,
 marked AS (
