@@ -103,3 +103,20 @@ def test_clock_arithmetic_is_exact_far_from_the_epoch(spark):
     assert rows[0].d == 1678060840000 // 86400
     assert not rows[0].label.startswith("+")
     assert rows[1].label == "2023-03-05 23:59:59.0"
+
+
+def test_nth_field_matches_a_plain_split(spark):
+    texts = [None, "", ",", "a", "a,b", "a,,b,", ",a,", "é,ü,字,😀,x", "1,2,3,pv,1511658000,extra"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    cols = [parsing.field_count(F.col("s"), ",").alias("n")] + [parsing.nth_field(F.col("s"), ",", i).alias(f"f{i}") for i in range(7)]
+    for text, row in zip(texts, df.select("s", *cols).collect()):
+        parts = None if text is None else text.split(",")
+        assert row.n == (None if parts is None else len(parts)), repr(text)
+        for i in range(7):
+            expected = parts[i] if parts is not None and i < len(parts) else None
+            assert row[f"f{i}"] == expected, (repr(text), i)
+        assert all(
+            bool(r) == (parts is not None and i < len(parts))
+            for i, r in enumerate(df.where(F.col("s").eqNullSafe(F.lit(text))).select(
+                *[parsing.has_field(F.col("s"), ",", i) for i in range(7)]).first() or [None] * 7)
+        ), repr(text)

@@ -22,6 +22,27 @@ LOG_TIME_FIELD = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9
 MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
+def field_count(text: Column, separator: str) -> Column:
+    """Number of fields when splitting on every occurrence of one character (empty and trailing
+    fields included): one more than the number of separators."""
+    return F.length(text) - F.length(F.replace(text, F.lit(separator), F.lit(""))) + 1
+
+
+def has_field(text: Column, separator: str, index: int) -> Column:
+    """Whether splitting on one character gives more than ``index`` fields: the text before the
+    ``index``-th separator is shorter than the text (byte lengths, no scan of the characters)."""
+    if index == 0:
+        return text.isNotNull()
+    return F.octet_length(F.substring_index(text, separator, index)) < F.octet_length(text)
+
+
+def nth_field(text: Column, separator: str, index: int) -> Column:
+    """Field ``index`` (0-based) when splitting on every occurrence of one character, null when
+    there are fewer fields. Works on the bytes in place, without building an array per row."""
+    upto = F.substring_index(text, separator, index + 1)
+    return F.when(has_field(text, separator, index), F.substring_index(upto, separator, -1))
+
+
 def split_fields(text: Column, separator: str) -> Column:
     """Split on every occurrence of one literal character, keeping empty and trailing fields."""
     pattern = "\\" + separator if separator in r".$|()[]{}^?*+\\" else separator

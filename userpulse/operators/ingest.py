@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from userpulse.functions.parsing import (
     epoch_seconds_to_timestamp,
-    field,
-    split_fields,
+    has_field,
+    nth_field,
     strict_integer,
     strict_log_time,
 )
@@ -40,18 +40,18 @@ def parse_behavior(messages: DataFrame, value_col: str = "value", with_reason: b
     behaviour text is kept verbatim. A message is valid exactly when all five typed fields are
     non-null, which is the cheaper test when ``reason`` is not needed.
     """
-    fields = messages.withColumn("_fields", split_fields(F.col(value_col), ","))
-    typed = fields.select(
+    value = F.col(value_col)
+    typed = messages.select(
         "*",
-        strict_integer(field(F.col("_fields"), 0)).alias("user_id"),
-        strict_integer(field(F.col("_fields"), 1)).alias("item_id"),
-        strict_integer(field(F.col("_fields"), 2), "int").alias("category_id"),
-        field(F.col("_fields"), 3).alias("behavior"),
-        epoch_seconds_to_timestamp(strict_integer(field(F.col("_fields"), 4))).alias("event_time"),
+        strict_integer(nth_field(value, ",", 0)).alias("user_id"),
+        strict_integer(nth_field(value, ",", 1)).alias("item_id"),
+        strict_integer(nth_field(value, ",", 2), "int").alias("category_id"),
+        nth_field(value, ",", 3).alias("behavior"),
+        epoch_seconds_to_timestamp(strict_integer(nth_field(value, ",", 4))).alias("event_time"),
     )
     reason = (
-        F.when(F.col(value_col).isNull(), F.lit("null_value"))
-        .when(F.size("_fields") < 5, F.lit("too_few_fields"))
+        F.when(value.isNull(), F.lit("null_value"))
+        .when(~has_field(value, ",", 4), F.lit("too_few_fields"))
         .when(
             F.col("user_id").isNull()
             | F.col("item_id").isNull()
@@ -61,8 +61,8 @@ def parse_behavior(messages: DataFrame, value_col: str = "value", with_reason: b
         )
     )
     if not with_reason:
-        return typed.drop("_fields")
-    return typed.withColumn("reason", reason).drop("_fields")
+        return typed
+    return typed.withColumn("reason", reason)
 
 
 def behavior_rows(feed: DataFrame, where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
@@ -105,20 +105,20 @@ def parse_request(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``too_few_fields`` below 7 fields, else ``bad_time`` unless field 3 is a real
     ``dd/MM/yyyy:HH:mm:ss`` time, read as UTC.
     """
-    fields = lines.withColumn("_fields", split_fields(F.col(line_col), " "))
-    typed = fields.select(
+    line = F.col(line_col)
+    typed = lines.select(
         "*",
-        field(F.col("_fields"), 0).alias("ip"),
-        field(F.col("_fields"), 1).alias("user_id"),
-        strict_log_time(field(F.col("_fields"), 3)).alias("event_time"),
-        field(F.col("_fields"), 5).alias("method"),
-        field(F.col("_fields"), 6).alias("url"),
+        nth_field(line, " ", 0).alias("ip"),
+        nth_field(line, " ", 1).alias("user_id"),
+        strict_log_time(nth_field(line, " ", 3)).alias("event_time"),
+        nth_field(line, " ", 5).alias("method"),
+        nth_field(line, " ", 6).alias("url"),
     )
     reason = (
-        F.when(F.col(line_col).isNull() | (F.size("_fields") < 7), F.lit("too_few_fields"))
+        F.when(line.isNull() | ~has_field(line, " ", 6), F.lit("too_few_fields"))
         .when(F.col("event_time").isNull(), F.lit("bad_time"))
     )
-    return typed.withColumn("reason", reason).drop("_fields")
+    return typed.withColumn("reason", reason)
 
 
 def request_rows(access_log: DataFrame) -> DataFrame:
