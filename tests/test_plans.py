@@ -51,7 +51,9 @@ def test_leaderboard_dedupe_is_a_hash_aggregate_on_filtered_rows(spark):
 
 def test_keyed_scan_shuffles_events_once(spark):
     plan = _final_plan(logins.consecutive_login_failures(spark, tables_dir("sf0.01")))
-    # One exchange for the deduplication, one for the chunked scan, and small ones for the
-    # per-chunk summaries and the carry; no sort-merge join anywhere.
-    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+    # One exchange for the deduplication, one for the chunked scan, and small ones for the key
+    # counts, per-chunk summaries and the carry. The heavy-key list is broadcast, so the events
+    # are never shuffled for a join.
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "BroadcastHashJoin" in plan
     assert plan.count("hashpartitioning(user_id") >= 1

@@ -1,7 +1,7 @@
 """Sequence operators and the login and order jobs against plain-Python statements of the rules.
 
 Random inputs use dense timestamps so that ties and exact-horizon gaps occur, and the scans run
-with tiny chunks so that matches must be carried across chunk boundaries.
+with a tiny row target so that every key is split and matches must be carried across chunks.
 """
 
 import random
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows, tables_dir
 from tables import write_tables
 from userpulse.operators import sequences
-from userpulse.plans import logins, orders
+from userpulse.plans import feeds, logins, orders
 
 T = 2_000_000
 BASE = 1_558_430_800
@@ -37,7 +37,7 @@ def _random_events(seed, n=300, keys=6, span_s=40):
 def test_flush_times_match_brute_force(spark, seed):
     rows = _random_events(seed)
     df = spark.createDataFrame(rows, "k long, id long, us long").withColumn("t", F.timestamp_micros("us"))
-    got = {r.id: r.flush_us for r in sequences.flush_times(df, ["k"], "t", "id", T, chunk_micros=3_000_000).collect()}
+    got = {r.id: r.flush_us for r in sequences.flush_times(df, ["k"], "t", "id", T, target_rows=7).collect()}
     assert got == _brute_flush(rows)
 
 
@@ -46,8 +46,8 @@ def test_next_and_previous_match_at_any_distance(spark, seed):
     rng = random.Random(seed)
     rows = [(rng.randrange(4), i, rng.randrange(200) * 1_000_000, rng.random() < 0.3) for i in range(250)]
     df = spark.createDataFrame(rows, "k long, id long, us long, hit boolean")
-    nxt = sequences.next_match(df, ["k"], "us", ["us", "id"], F.col("hit"), [], "n", chunk_micros=7_000_000)
-    prv = sequences.previous_match(df, ["k"], "us", ["us", "id"], F.col("hit"), [], "p", chunk_micros=7_000_000)
+    nxt = sequences.next_match(df, ["k"], "us", ["us", "id"], F.col("hit"), [], "n", target_rows=9)
+    prv = sequences.previous_match(df, ["k"], "us", ["us", "id"], F.col("hit"), [], "p", target_rows=9)
     got_next = {r.id: (r.n.id if r.n else None) for r in nxt.collect()}
     got_prev = {r.id: (r.p.id if r.p else None) for r in prv.collect()}
     order = sorted(rows, key=lambda r: (r[0], r[2], r[1]))
@@ -150,6 +150,9 @@ def test_bursts_as_arrived_match_timer_simulation(spark, seed):
     folder = write_tables(spark, login_events=rows)
     got = sorted(r.login_id for r in logins.login_fail_bursts_as_arrived(spark, folder).collect())
     assert got == _simulate_timers(rows)
+    split = logins.timer_bursts_as_arrived(feeds.logins(spark, folder), target_rows=11)
+    alerts = split.where(F.col("failures") >= 2).select("first.login_id").collect()
+    assert sorted(r.login_id for r in alerts) == got
 
 
 def test_login_examples(spark):

@@ -6,17 +6,18 @@ order. Spark's window functions compute such running aggregates in one pass over
 partition, but a plain ``Window.partitionBy(key)`` sends all rows of a key to one task, and one
 key (an attacked account, a load-test order, a busy log file) may hold a large share of the data.
 
-So each key's rows are cut into ordered chunks (for example one hour of event time) and the scan
-runs in two levels:
-
-1. per (key, chunk), one partial aggregate: a map-side-combined ``groupBy`` with one small row per
-   chunk;
-2. a running aggregate over those chunk rows per key gives, for each chunk, the aggregate of all
-   earlier (or later) chunks -- the *carry*. A key has one row per chunk here, so even a hot key
-   is small;
-3. the carry is added to its chunk as one extra row that sorts before every real row, and a
-   running window over ``(key, chunk)`` finishes the scan. The big data is shuffled once, by
-   (key, chunk), and a hot key is spread over as many tasks as it has chunks.
+So the scan splits only the keys that are too large for one task:
+
+1. a map-side-combined count per key finds the *heavy* keys, those with more than
+   ``target_rows`` rows. There are at most (all rows / target_rows) of them, so the list is
+   small by construction and is broadcast; ordinary keys stay whole, in one chunk;
+2. a heavy key's rows are cut into consecutive ranges of its ordering column, sized to hold
+   about ``target_rows`` rows each;
+3. per (key, chunk) one partial aggregate (again combined map-side), and a running aggregate over
+   those chunk rows per key gives each chunk the aggregate of all earlier (or later) chunks -- the
+   *carry*. A key has one row per chunk here, so even the heaviest key is small;
+4. the carry joins its chunk as one extra row that sorts before every real row, and a running
+   window over (key, chunk) finishes the scan. The rows are shuffled once, by (key, chunk).
 
 The scan is exact at any distance: a chunk with no match falls back to the carry, however far
 away the nearest match is. Running frames that end one row before the current one are evaluated
@@ -30,32 +31,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import MICROS_PER_HOUR, floor_div
+# Rows per scan task above which a key is split into ordered chunks.
+DEFAULT_TARGET_ROWS = 4_000_000
 
-# Default chunk length of the event-time scans: one hour of event time.
-DEFAULT_CHUNK_MICROS = MICROS_PER_HOUR
+
+def _chunked(rows: DataFrame, keys: list[str], split_on: str, target_rows: int) -> DataFrame:
+    """Add ``_chunk``: 0 for keys with at most ``target_rows`` rows; for larger keys, the index
+    of the ``split_on`` range (about ``target_rows`` rows each, assuming an even spread)."""
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(split_on).alias("_lo"), F.max(split_on).alias("_hi")
+    )
+    span = F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0
+    heavy = stats.where(F.col("_n") > target_rows).select(
+        *keys,
+        "_lo",
+        F.greatest(F.lit(1.0), F.ceil(span * target_rows / F.col("_n"))).cast("decimal(38,0)").alias("_width"),
+    )
+    tagged = rows.join(F.broadcast(heavy), keys, "left")
+    offset = (F.col(split_on) - F.col("_lo")).cast("decimal(38,0)")
+    chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(F.floor(offset / F.col("_width")).cast("bigint"))
+    return tagged.withColumn("_chunk", chunk).drop("_lo", "_width")
 
 
 def keyed_scan(
     rows: DataFrame,
     keys: list[str],
-    chunk: Column,
+    split_on: str,
     order: list[str],
     value: Column,
     how: str,
     after: bool,
     out: str,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Add ``out``: the ``how`` ('min' or 'max') of ``value`` over the rows of the same keys that
     come strictly after (``after=True``) or strictly before the row in ``order``.
 
-    ``chunk`` must not decrease along ``order`` within a key. Null values are ignored and a row
-    with no such rows gets null.
+    ``split_on`` is a numeric column that does not decrease along ``order`` within a key (the
+    event time in microseconds, or an arrival position); heavy keys are cut along it. Null values
+    are ignored and a row with no such rows gets null.
     """
     if how not in ("min", "max"):
         raise ValueError("how must be 'min' or 'max'")
     agg = F.min if how == "min" else F.max
-    tagged = rows.withColumn("_chunk", chunk).withColumn("_v", value)
+    tagged = _chunked(rows.withColumn("_v", value), keys, split_on, target_rows)
 
     summary = tagged.groupBy(*keys, "_chunk").agg(agg("_v").alias("_v"))
     chunk_order = F.col("_chunk").desc() if after else F.col("_chunk").asc()
@@ -91,7 +110,7 @@ def next_match(
     target: Column,
     fields: list[str],
     out: str,
-    chunk_micros: int = DEFAULT_CHUNK_MICROS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Add struct ``out``: the first row after this one (same keys, in ``order``) where ``target``
     holds, with its ``order`` columns and ``fields``; null if there is none.
@@ -99,8 +118,7 @@ def next_match(
     ``time_us`` (event time in microseconds) must be the first ``order`` column.
     """
     value = _match_struct(order, fields, target)
-    chunk = floor_div(F.col(time_us), chunk_micros)
-    return keyed_scan(rows, keys, chunk, order, value, "min", True, out)
+    return keyed_scan(rows, keys, time_us, order, value, "min", True, out, target_rows)
 
 
 def previous_match(
@@ -111,13 +129,12 @@ def previous_match(
     target: Column,
     fields: list[str],
     out: str,
-    chunk_micros: int = DEFAULT_CHUNK_MICROS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Add struct ``out``: the last row before this one (same keys, in ``order``) where ``target``
     holds; null if there is none."""
     value = _match_struct(order, fields, target)
-    chunk = floor_div(F.col(time_us), chunk_micros)
-    return keyed_scan(rows, keys, chunk, order, value, "max", False, out)
+    return keyed_scan(rows, keys, time_us, order, value, "max", False, out, target_rows)
 
 
 def adjacent_pairs(
@@ -129,7 +146,7 @@ def adjacent_pairs(
     second: Column,
     within_micros: int,
     fields: list[str],
-    chunk_micros: int = DEFAULT_CHUNK_MICROS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Each event where ``first`` holds whose very next event of the same keys (by time, then id)
     satisfies ``second`` and is less than ``within_micros`` later. Pairs may overlap.
@@ -138,7 +155,7 @@ def adjacent_pairs(
     """
     marked = events.withColumn("_us", F.unix_micros(time_col)).withColumn("_second", second)
     scanned = next_match(
-        marked, keys, "_us", ["_us", id_col], F.lit(True), fields + ["_second"], "next", chunk_micros
+        marked, keys, "_us", ["_us", id_col], F.lit(True), fields + ["_second"], "next", target_rows
     )
     hit = first & F.col("next._second") & ((F.col("next._us") - F.col("_us")) < within_micros)
     return scanned.where(hit).drop("_second")
@@ -152,13 +169,13 @@ def first_following(
     start: Column,
     follow: Column,
     fields: list[str],
-    chunk_micros: int = DEFAULT_CHUNK_MICROS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """For each event where ``start`` holds, the first later event of the same keys where
     ``follow`` holds, skipping all others, at any distance: struct ``next`` (``_us``,
     ``id_col``, ``fields``), null if none. Also adds the start's own ``_us``."""
     marked = events.withColumn("_us", F.unix_micros(time_col)).withColumn("_start", start)
-    scanned = next_match(marked, keys, "_us", ["_us", id_col], follow, fields, "next", chunk_micros)
+    scanned = next_match(marked, keys, "_us", ["_us", id_col], follow, fields, "next", target_rows)
     return scanned.where(F.col("_start")).drop("_start")
 
 
@@ -170,13 +187,13 @@ def last_preceding(
     start: Column,
     match: Column,
     fields: list[str],
-    chunk_micros: int = DEFAULT_CHUNK_MICROS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """For each event where ``start`` holds, the closest earlier event of the same keys where
     ``match`` holds, at any distance: struct ``prev`` (``_us``, ``id_col``, ``fields``) or null.
     Also adds the event's own ``_us``."""
     marked = events.withColumn("_us", F.unix_micros(time_col)).withColumn("_start", start)
-    scanned = previous_match(marked, keys, "_us", ["_us", id_col], match, fields, "prev", chunk_micros)
+    scanned = previous_match(marked, keys, "_us", ["_us", id_col], match, fields, "prev", target_rows)
     return scanned.where(F.col("_start")).drop("_start")
 
 
@@ -186,7 +203,7 @@ def flush_times(
     time_col: str,
     id_col: str,
     within_micros: int,
-    chunk_micros: int = DEFAULT_CHUNK_MICROS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Add ``flush_us`` to each event: ``within`` plus the earliest event time of the same keys in
     ``[t - within, t]`` (bounds included).
@@ -203,12 +220,13 @@ def flush_times(
     scanned = keyed_scan(
         both,
         keys,
-        floor_div(F.col("_at"), chunk_micros),
+        "_at",
         ["_at", "_kind", id_col],
         F.when(F.col("_kind") == 1, F.col("_at")),
         "min",
         True,
         "_earliest",
+        target_rows,
     )
     return (
         scanned.where(F.col("_kind") == 0)
@@ -226,7 +244,7 @@ def bursts(
     min_count: int = 2,
     first_fields: list[str] | None = None,
     extra_aggs: list[Column] | None = None,
-    chunk_micros: int = DEFAULT_CHUNK_MICROS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Group events of each key into flush-timer bursts and keep those of ``min_count`` or more.
 
@@ -234,7 +252,7 @@ def bursts(
     time then id, with ``first_fields``), ``last_time`` and any ``extra_aggs``. A burst spans at
     most ``within``, so the grouping shuffle is spread over (key, flush time) even for a hot key.
     """
-    flushed = flush_times(failures, keys, time_col, id_col, within_micros, chunk_micros)
+    flushed = flush_times(failures, keys, time_col, id_col, within_micros, target_rows)
     first = F.min(F.struct(F.col(time_col), F.col(id_col), *[F.col(f) for f in first_fields or []]))
     grouped = flushed.groupBy(*keys, "flush_us").agg(
         F.count(F.lit(1)).alias("failures"),

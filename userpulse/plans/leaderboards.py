@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userpulse.functions.text import REPORT_TIME_FORMAT_MS, utc_text
-from userpulse.functions.timeutil import MICROS_PER_HOUR, floor_div
 from userpulse.operators import ingest, reports, windows
 from userpulse.operators.disorder import arrival_high_water, high_water
 from userpulse.plans import feeds
@@ -143,11 +142,9 @@ def hot_items_as_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
     closed when it arrived. Every valid message advances the watermark, whatever its behaviour.
     """
     rows = feeds.behavior(spark, tables_dir, columns=["msg_time", "item_id", "behavior", "event_time"])
+    arrived = rows.withColumn("_arrival_us", F.unix_micros("msg_time"))
     marked = arrival_high_water(
-        rows,
-        ["msg_time", "kafka_partition", "msg_offset"],
-        floor_div(F.unix_micros("msg_time"), MICROS_PER_HOUR),
-        "event_time",
+        arrived, ["_arrival_us", "kafka_partition", "msg_offset"], "_arrival_us", "event_time"
     )
     views = marked.where(F.col("behavior") == "pv")
     return windows.leaderboard(

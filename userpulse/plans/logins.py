@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import floor_div, hour_start, utc_day
+from userpulse.functions.timeutil import hour_start, utc_day
 from userpulse.operators import sequences
 from userpulse.operators.disorder import arrival_high_water
 from userpulse.plans import feeds
@@ -122,12 +122,13 @@ def consecutive_failures_by_ip(spark: SparkSession, tables_dir: str) -> DataFram
 # Arrival-order model of the burst detector's timers: the watermark after each arrival is the
 # latest event time read so far less 1 ms, and a timer fires when the watermark reaches it.
 WATERMARK_LAG_MICROS = 1_000
-# Arrival positions (login ids) per scan chunk, and the position of the end of the input.
-ARRIVAL_CHUNK = 1_000_000
+# Arrival position standing for the end of the input.
 END_OF_INPUT = 9_223_372_036_854_775_807
 
 
-def timer_bursts_as_arrived(logins: DataFrame, within_micros: int = HORIZON_MICROS) -> DataFrame:
+def timer_bursts_as_arrived(
+    logins: DataFrame, within_micros: int = HORIZON_MICROS, target_rows: int = sequences.DEFAULT_TARGET_ROWS
+) -> DataFrame:
     """Bursts as the flush timers of a per-user buffer fire when events are read in arrival
     order (login_id) under an ascending watermark, late events included.
 
@@ -143,13 +144,12 @@ def timer_bursts_as_arrived(logins: DataFrame, within_micros: int = HORIZON_MICR
     failure. Columns: user_id, failures, first (struct login_id, ip, event_time).
     """
     events = logins.withColumn("_us", F.unix_micros("event_time"))
-    arrival_chunk = floor_div(F.col("login_id"), ARRIVAL_CHUNK)
-    highs = arrival_high_water(events, ["login_id"], arrival_chunk, "_us", "_high")
+    highs = arrival_high_water(events, ["login_id"], "login_id", "_us", "_high", target_rows)
     lifts = highs.withColumn("_lift", F.col("_high").isNull() | (F.col("_us") > F.col("_high")))
     lifts = lifts.withColumn("_stream", F.lit(0))
     with_next_lift = sequences.keyed_scan(
-        lifts, ["_stream"], arrival_chunk, ["login_id"],
-        F.when(F.col("_lift"), F.col("login_id")), "min", True, "_next_lift",
+        lifts, ["_stream"], "login_id", ["login_id"],
+        F.when(F.col("_lift"), F.col("login_id")), "min", True, "_next_lift", target_rows,
     )
 
     failures = with_next_lift.where(F.col("event_type") == FAIL)
@@ -161,8 +161,8 @@ def timer_bursts_as_arrived(logins: DataFrame, within_micros: int = HORIZON_MICR
     readings = with_next_lift.select("_stream", "login_id", F.col("_us").alias("_sort"), F.lit(1).alias("_kind"))
     reached = sequences.keyed_scan(
         probes.unionByName(readings, allowMissingColumns=True),
-        ["_stream"], floor_div(F.col("_sort"), sequences.DEFAULT_CHUNK_MICROS), ["_sort", "_kind", "login_id"],
-        F.when(F.col("_kind") == 1, F.col("login_id")), "min", True, "_reached",
+        ["_stream"], "_sort", ["_sort", "_kind", "login_id"],
+        F.when(F.col("_kind") == 1, F.col("login_id")), "min", True, "_reached", target_rows,
     ).where(F.col("_kind") == 0)
 
     fire = (
@@ -175,8 +175,8 @@ def timer_bursts_as_arrived(logins: DataFrame, within_micros: int = HORIZON_MICR
     firings = timed.select("user_id", "login_id", F.col("_fire").alias("_pos"), F.lit(1).alias("_kind"))
     flushed = sequences.keyed_scan(
         arrivals.unionByName(firings, allowMissingColumns=True),
-        ["user_id"], floor_div(F.col("_pos"), ARRIVAL_CHUNK), ["_pos", "_kind", "login_id"],
-        F.when(F.col("_kind") == 1, F.col("_pos")), "min", True, "_flush",
+        ["user_id"], "_pos", ["_pos", "_kind", "login_id"],
+        F.when(F.col("_kind") == 1, F.col("_pos")), "min", True, "_flush", target_rows,
     ).where(F.col("_kind") == 0)
 
     return flushed.groupBy("user_id", "_flush").agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import MICROS_PER_SECOND, floor_div, hour_start, whole_seconds_between
+from userpulse.functions.timeutil import MICROS_PER_SECOND, hour_start, whole_seconds_between
 from userpulse.operators import sequences
 from userpulse.operators.disorder import arrival_high_water
 from userpulse.plans import feeds
@@ -52,13 +52,11 @@ def payment_outcomes(orders: DataFrame, deadline_micros: int = DEADLINE_MICROS)
     )
 
 
-def on_time_events(orders: DataFrame, chunk_ids: int = 1_000_000) -> DataFrame:
+def on_time_events(orders: DataFrame) -> DataFrame:
     """The order events an ascending-watermark stream keeps when read in arrival order
     (order_event_id): an event whose time is before the latest event time already read is late
     and dropped, whatever its type."""
-    marked = arrival_high_water(
-        orders, ["order_event_id"], floor_div(F.col("order_event_id"), chunk_ids), "event_time"
-    )
+    marked = arrival_high_water(orders, ["order_event_id"], "order_event_id", "event_time")
     kept = marked.where(F.col("high_time").isNull() | (F.col("event_time") >= F.col("high_time")))
     return kept.drop("high_time")
 
