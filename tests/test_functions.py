@@ -115,8 +115,12 @@ def test_nth_field_matches_a_plain_split(spark):
         for i in range(7):
             expected = parts[i] if parts is not None and i < len(parts) else None
             assert row[f"f{i}"] == expected, (repr(text), i)
-        assert all(
-            bool(r) == (parts is not None and i < len(parts))
-            for i, r in enumerate(df.where(F.col("s").eqNullSafe(F.lit(text))).select(
-                *[parsing.has_field(F.col("s"), ",", i) for i in range(7)]).first() or [None] * 7)
-        ), repr(text)
+
+
+def test_has_field_matches_a_plain_split(spark):
+    texts = [None, "", ",", "a", "a,b", "a,,b,", ",a,", "é,ü,字,😀,x"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select("s", *[parsing.has_field(F.col("s"), ",", i).alias(f"h{i}") for i in range(6)]).collect()
+    for text, row in zip(texts, rows):
+        parts = [] if text is None else text.split(",")
+        assert [bool(row[f"h{i}"]) for i in range(6)] == [i < len(parts) for i in range(6)], repr(text)

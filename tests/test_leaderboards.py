@@ -98,7 +98,7 @@ def test_late_line_drops_only_from_closed_windows(spark):
 LEADERBOARD_QUERIES = [
     "hot_items", "hot_items_daily", "hot_items_hourly", "hot_buy_items", "hot_categories", "item_window_counts",
     "hot_urls", "hot_ips", "url_window_counts", "hot_items_report", "hot_urls_report", "hot_urls_report_legacy",
-    "hot_urls_late_dropped", "hot_items_as_arrived",
+    "hot_urls_late_dropped", "hot_items_as_arrived", "hot_users_hourly",
 ]
 
 

@@ -87,6 +87,12 @@ def url_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.sliding_counts(_gets(spark, tables_dir), "event_time", ["url"], URL_WINDOW, URL_SLIDE)
 
 
+def hot_users_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 users by page views per UTC clock hour: crawlers and scripted clients stand out."""
+    rows = _views(spark, tables_dir, key="user_id")
+    return windows.leaderboard(rows, "event_time", "user_id", "1 hour", None, 10)
+
+
 def hot_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hot-items leaderboard of each window as its printed text block."""
     return reports.leaderboard_report(hot_items(spark, tables_dir), "item_id", "view_count", reports.ITEM_LINE)
@@ -195,6 +201,10 @@ HOT_CATEGORIES_SQL = _leaderboard_sql(feeds.FEED_CTE, _PV, "category_id", 3600,
 HOT_URLS_SQL = _leaderboard_sql(feeds.LOG_CTE, _GET, "url", 60, 5, "view_count")
 HOT_IPS_SQL = _leaderboard_sql(feeds.LOG_CTE, _GET, "ip", 60, 5, "request_count")
 
+HOT_USERS_HOURLY_SQL = _leaderboard_sql(feeds.FEED_CTE, _PV, "user_id", 3600, 3600, "view_count").replace(
+    f"WHERE rk <= {TOP_N}", "WHERE rk <= 10"
+)
+
 ITEM_WINDOW_COUNTS_SQL = (
     feeds.FEED_CTE
     + ","
