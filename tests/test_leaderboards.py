@@ -114,3 +114,23 @@ def test_behavior_aggregates_match_sql(spark, name):
     folder = tables_dir("odd")
     sql = getattr(behavior, name.upper() + "_SQL")
     assert assert_same_rows(getattr(behavior, name)(spark, folder), sql, folder) > 0
+
+
+def test_results_do_not_depend_on_session_time_zone_or_ansi(spark):
+    folder = write_tables(spark, behavior_feed=feed_rows(BEHAVIOR_LINES), access_log=log_rows(LOG_LINES))
+
+    def snapshot():
+        items = leaderboards.hot_items(spark, folder).select(F.unix_micros("window_end").alias("end"), "rank", "item_id")
+        report = leaderboards.hot_items_report(spark, folder).select(F.unix_micros("window_end").alias("end"), "report")
+        urls = leaderboards.hot_urls(spark, folder).select(F.unix_micros("window_end").alias("end"), "rank", "url")
+        hourly = behavior.behavior_hourly_counts(spark, folder).select(F.unix_micros("hour_start").alias("h"), "messages")
+        return [sorted(map(tuple, df.collect())) for df in (items, report, urls, hourly)]
+
+    expected = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert snapshot() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.set("spark.sql.ansi.enabled", "true")
