@@ -2,7 +2,9 @@
 
 from userpulse.functions.parsing import (
     epoch_seconds_to_timestamp,
-    field,
+    field_count,
+    has_field,
+    nth_field,
     split_fields,
     strict_integer,
     strict_log_time,
@@ -19,7 +21,9 @@ from userpulse.functions.timeutil import (
 
 __all__ = [
     "epoch_seconds_to_timestamp",
-    "field",
+    "field_count",
+    "has_field",
+    "nth_field",
     "split_fields",
     "strict_integer",
     "strict_log_time",

@@ -49,11 +49,6 @@ def split_fields(text: Column, separator: str) -> Column:
     return F.split(text, pattern, -1)
 
 
-def field(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based) of a split array, null when the array is shorter."""
-    return F.get(fields, index)
-
-
 def strict_integer(text: Column, dtype: str = "bigint") -> Column:
     """Parse an integer field; null unless it is a sign and digits within the range of ``dtype``,
     optionally surrounded by characters at or below U+0020.

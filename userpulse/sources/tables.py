@@ -9,6 +9,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Number of scan splits per (application, table path); it only steers the spread below.
+_SPLITS: dict[tuple[str, str], int] = {}
+
+
 def _parallelism(spark: SparkSession) -> int | None:
     try:
         return spark.sparkContext.defaultParallelism
@@ -30,15 +34,18 @@ def read_table(
     fewer splits than ``min_partitions`` (default: the session's parallelism) its rows are
     spread round-robin first. Large tables arrive in many splits and are left as they are.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    df = spark.read.parquet(path)
     if columns:
         df = df.select(*columns)
     target = min_partitions or _parallelism(spark)
     if target:
-        try:
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            splits = target
-        if splits < target:
+        key = (spark.sparkContext.applicationId, path)
+        if key not in _SPLITS:
+            try:
+                _SPLITS[key] = spark.read.parquet(path).rdd.getNumPartitions()
+            except Exception:
+                _SPLITS[key] = target
+        if _SPLITS[key] < target:
             df = df.repartition(target)
     return df
