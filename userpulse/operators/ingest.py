@@ -69,10 +69,11 @@ def behavior_rows(feed: DataFrame, where: Column | None = None, columns: list[st
     """Typed behaviour rows, one per distinct message, malformed messages left out.
 
     ``where`` filters the valid rows and ``columns`` (default: all typed columns) picks what to
-    keep besides the message key; raw columns of ``feed`` such as ``msg_time`` may be kept too. Stored copies of a message are identical in every column, so
-    deduplicating on the key together with the kept columns is exact; filtering and projecting
-    first means the deduplication shuffle carries only the rows and columns a job needs, and
-    keeping every column in the grouping key lets Spark use a hash aggregate.
+    keep besides the message key; raw columns of ``feed`` such as ``msg_time`` may be kept too.
+    Stored copies of a message are identical in every column, so deduplicating on the key
+    together with the kept columns is exact; filtering and projecting first means the
+    deduplication shuffle carries only the rows and columns a job needs, and keeping every
+    column in the grouping key lets Spark use a hash aggregate.
     """
     parsed = parse_behavior(feed, with_reason=False)
     valid = parsed.where(

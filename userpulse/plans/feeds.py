@@ -133,9 +133,9 @@ def order_event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# The same results in plain SQL. FEED_CTE and LOG_CTE are WITH-clause prefixes shared by the queries that read
-# the parsed feed (``parsed_feed``, ``feed_checked``) or the parsed log (``parsed_log``,
-# ``log_checked``).
+# The same results in plain SQL. FEED_CTE and LOG_CTE are WITH-clause prefixes shared by the
+# queries that read the parsed feed (``parsed_feed``, ``feed_checked``) or the parsed log
+# (``parsed_log``, ``log_checked``).
 
 _INT = r"^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*$"
 

@@ -159,8 +159,8 @@ def hot_items_as_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# The same results in plain SQL. An event at t lies in the windows ending at (floor(t / slide) + i) * slide for
-# i = 1 .. size / slide.
+# The same results in plain SQL. An event at t lies in the windows ending at
+# (floor(t / slide) + i) * slide for i = 1 .. size / slide.
 
 
 def _windows_sql(rows: str, key: str, size_s: int, slide_s: int) -> str:
