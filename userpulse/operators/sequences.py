@@ -49,8 +49,9 @@ def _chunked(rows: DataFrame, keys: list[str], split_on: str, target_rows: int)
     )
     tagged = rows.join(F.broadcast(heavy), keys, "left")
     offset = (F.col(split_on) - F.col("_lo")).cast("decimal(38,0)")
-    chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(F.floor(offset / F.col("_width")).cast("bigint"))
-    return tagged.withColumn("_chunk", chunk).drop("_lo", "_width")
+    split = F.col("_width").isNotNull()
+    chunk = F.when(split, F.floor(offset / F.col("_width")).cast("bigint")).otherwise(F.lit(0))
+    return tagged.withColumn("_chunk", chunk).withColumn("_split", split).drop("_lo", "_width")
 
 
 def keyed_scan(
@@ -76,7 +77,8 @@ def keyed_scan(
     agg = F.min if how == "min" else F.max
     tagged = _chunked(rows.withColumn("_v", value), keys, split_on, target_rows)
 
-    summary = tagged.groupBy(*keys, "_chunk").agg(agg("_v").alias("_v"))
+    # Only split keys have other chunks to carry from.
+    summary = tagged.where(F.col("_split")).groupBy(*keys, "_chunk").agg(agg("_v").alias("_v"))
     chunk_order = F.col("_chunk").desc() if after else F.col("_chunk").asc()
     across = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -94,7 +96,7 @@ def keyed_scan(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     scanned = both.withColumn(out, agg("_v").over(within))
-    return scanned.where(~F.col("_carry")).drop("_chunk", "_v", "_carry")
+    return scanned.where(~F.col("_carry")).drop("_chunk", "_split", "_v", "_carry")
 
 
 def _match_struct(order: list[str], fields: list[str], target: Column) -> Column:
