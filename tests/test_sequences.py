@@ -182,6 +182,16 @@ def test_login_horizon_edges(spark, seconds, alerts, pairs):
     assert logins.consecutive_login_failures(spark, folder).count() == pairs
 
 
+def test_takeover_needs_a_success_soon_after_the_burst(spark):
+    rows = [(0, 1, "1.1.1.1", "fail", BASE), (1, 1, "1.1.1.1", "fail", BASE + 1), (2, 1, "1.1.1.1", "success", BASE + 60),
+            (3, 2, "2.2.2.2", "fail", BASE), (4, 2, "2.2.2.2", "fail", BASE), (5, 2, "2.2.2.2", "success", BASE + 59),
+            (6, 3, "3.3.3.3", "fail", BASE), (7, 3, "3.3.3.3", "success", BASE + 1)]
+    folder = write_tables(spark, login_events=rows)
+    got = [(r.user_id, r.success_login_id, r.gap_seconds) for r in logins.login_takeover_suspects(spark, folder).collect()]
+    # User 1's success comes 59 s after the last failure; user 2's 59 s too; user 3 had no burst.
+    assert sorted(got) == [(1, 2, 59), (2, 5, 59)]
+
+
 def _brute_outcomes(rows, deadline=900):
     events = [r for r in sorted({r[0]: r for r in rows if r[1] is not None and r[3] is not None}.values(),
                                 key=lambda r: (r[3], r[0]))]
@@ -236,7 +246,8 @@ def test_order_outcomes_match_brute_force(spark, seed):
 
 
 LOGIN_QUERIES = ["login_fail_bursts", "login_fail_burst_groups", "login_fail_bursts_by_ip", "consecutive_login_failures",
-                 "consecutive_failures_by_ip", "login_alerts_daily", "login_failure_rate_hourly"]
+                 "consecutive_failures_by_ip", "login_alerts_daily", "login_failure_rate_hourly",
+                 "login_takeover_suspects"]
 ORDER_QUERIES = ["order_payment_outcomes", "orders_paid", "orders_timed_out", "timed_out_then_paid",
                  "order_create_next_pay", "orphan_payments", "repeat_payments", "order_outcomes_hourly",
                  "order_outcomes_as_arrived"]

@@ -37,6 +37,7 @@ def login_bursts(logins: DataFrame, key: str = "user_id", within_micros: int = H
     and, when keyed by anything but the account, users (distinct accounts in the burst).
     """
     users = [] if key == "user_id" else [F.count_distinct("user_id").alias("users")]
+    last = F.max(F.struct(F.col("event_time"), F.col("login_id"))).alias("last")
     failures = logins.where((F.col("event_type") == FAIL) & F.col(key).isNotNull())
     return sequences.bursts(
         failures,
@@ -46,7 +47,7 @@ def login_bursts(logins: DataFrame, key: str = "user_id", within_micros: int = H
         within_micros,
         MIN_FAILURES,
         first_fields=[c for c in ("user_id", "ip") if c != key],
-        extra_aggs=users,
+        extra_aggs=[last, *users],
     )
 
 
@@ -196,6 +197,47 @@ def login_fail_bursts_as_arrived(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+# A success this soon after a burst's last failure marks the account as possibly taken over.
+TAKEOVER_WINDOW_MICROS = 60_000_000
+
+
+def takeover_suspects(logins: DataFrame, window_micros: int = TAKEOVER_WINDOW_MICROS) -> DataFrame:
+    """Bursts of failures followed by a success of the same user less than ``window_micros``
+    after the burst's last failure: the first such success, found by a keyed scan over burst
+    ends and successes in (event_time, login_id) order."""
+    found = login_bursts(logins)
+    ends = found.select(
+        "user_id",
+        F.unix_micros(F.col("last.event_time")).alias("_us"),
+        F.col("last.login_id").alias("login_id"),
+        F.lit(False).alias("_success"),
+        F.col("first.login_id").alias("first_login_id"),
+        "failures",
+    )
+    successes = logins.where(F.col("event_type") == "success").select(
+        "user_id", F.unix_micros("event_time").alias("_us"), "login_id", F.lit(True).alias("_success")
+    )
+    scanned = sequences.next_match(
+        ends.unionByName(successes, allowMissingColumns=True),
+        ["user_id"], "_us", ["_us", "login_id"], F.col("_success"), [], "next",
+    )
+    soon = (~F.col("_success")) & F.col("next").isNotNull() & ((F.col("next._us") - F.col("_us")) < window_micros)
+    return scanned.where(soon).select(
+        "first_login_id",
+        "user_id",
+        "failures",
+        F.col("next.login_id").alias("success_login_id"),
+        F.timestamp_micros(F.col("next._us")).alias("success_time"),
+        ((F.col("next._us") - F.col("_us")) / F.lit(1_000_000)).cast("bigint").alias("gap_seconds"),
+    )
+
+
+def login_takeover_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of two or more failed logins followed within 60 s by a successful login of the same
+    account: possible account takeovers."""
+    return takeover_suspects(feeds.logins(spark, tables_dir))
+
+
 def login_alerts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and UTC day: burst alerts (by alert time) and failure pairs (by first event)."""
     logins = feeds.logins(spark, tables_dir)
@@ -303,3 +345,23 @@ SELECT ip, date_trunc('hour', event_time) AS hour_start, count(*) AS attempts,
 FROM clean_logins WHERE ip IS NOT NULL
 GROUP BY ip, date_trunc('hour', event_time)
 """
+
+LOGIN_TAKEOVER_SUSPECTS_SQL = _BURSTS_CTE.format(key="user_id") + """,
+ends AS (
+  SELECT g.user_id, g.flush, g.login_id AS last_id, g.event_time AS last_time, b.login_id AS first_login_id, b.n AS failures
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id, flush ORDER BY event_time DESC, login_id DESC) AS rd
+        FROM grouped WHERE n >= 2) g
+  JOIN burst b ON b.user_id = g.user_id AND b.flush = g.flush
+  WHERE g.rd = 1
+),
+cand AS (
+  SELECT e.*, s.login_id AS success_login_id, s.event_time AS success_time,
+         row_number() OVER (PARTITION BY e.first_login_id ORDER BY s.event_time, s.login_id) AS r
+  FROM ends e JOIN clean_logins s
+    ON s.user_id = e.user_id AND s.event_type = 'success'
+   AND (s.event_time > e.last_time OR (s.event_time = e.last_time AND s.login_id > e.last_id))
+)
+SELECT first_login_id, user_id, failures, success_login_id, success_time,
+       CAST(epoch(success_time) - epoch(last_time) AS BIGINT) AS gap_seconds
+FROM cand WHERE r = 1 AND success_time - last_time < INTERVAL 60 SECOND
+"""
