@@ -166,21 +166,24 @@ def timer_bursts_as_arrived(
         F.when(F.col("_kind") == 1, F.col("login_id")), "min", True, "_reached", target_rows,
     ).where(F.col("_kind") == 0)
 
-    fire = (
-        F.when(F.col("_reached") > F.col("login_id"), F.col("_reached"))
-        .when(F.col("_reached").isNotNull(), F.coalesce(F.col("_next_lift"), F.lit(END_OF_INPUT)))
-        .otherwise(F.lit(END_OF_INPUT))
+    # A timer still pending at the end of the input fires there; such firings get no row, and a
+    # failure with no firing at or after its arrival is flushed at the end of the input.
+    fire = F.when(F.col("_reached") > F.col("login_id"), F.col("_reached")).when(
+        F.col("_reached").isNotNull(), F.col("_next_lift")
     )
     timed = reached.select("user_id", "login_id", "ip", "event_time", fire.alias("_fire"))
     arrivals = timed.select("user_id", "login_id", "ip", "event_time", F.col("login_id").alias("_pos"), F.lit(0).alias("_kind"))
-    firings = timed.select("user_id", "login_id", F.col("_fire").alias("_pos"), F.lit(1).alias("_kind"))
+    firings = timed.where(F.col("_fire").isNotNull()).select(
+        "user_id", "login_id", F.col("_fire").alias("_pos"), F.lit(1).alias("_kind")
+    )
     flushed = sequences.keyed_scan(
         arrivals.unionByName(firings, allowMissingColumns=True),
         ["user_id"], "_pos", ["_pos", "_kind", "login_id"],
         F.when(F.col("_kind") == 1, F.col("_pos")), "min", True, "_flush", target_rows,
     ).where(F.col("_kind") == 0)
 
-    return flushed.groupBy("user_id", "_flush").agg(
+    flush = F.coalesce(F.col("_flush"), F.lit(END_OF_INPUT)).alias("_flush")
+    return flushed.groupBy("user_id", flush).agg(
         F.count(F.lit(1)).alias("failures"),
         F.min(F.struct("login_id", "ip", "event_time")).alias("first"),
     )
