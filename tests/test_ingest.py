@@ -112,3 +112,19 @@ def test_text_file_inputs(spark, tmp_path):
     assert [(r.user_id, r.item_id, r.behavior) for r in rows] == [(1, 10, "pv"), (1, 10, "pv")]
     requests = feeds.requests_from_text(spark, str(tmp_path / "access.log")).collect()
     assert [(r.ip, r.url) for r in requests] == [("10.0.0.1", "/a")]
+
+
+def test_quality_summary_has_every_measure_on_clean_tables(spark):
+    from userpulse.plans import quality
+
+    folder = write_tables(
+        spark,
+        behavior_feed=feed_rows(["1,10,100,pv,1511658000"]),
+        access_log=log_rows([LOG_LINES[0]]),
+        login_events=[(1, 10, "1.1.1.1", "fail", 100)],
+        order_events=[(1, 5, "create", 100)],
+    )
+    rows = {(r.source, r.measure): r.value for r in quality.input_quality_summary(spark, folder).collect()}
+    assert len(rows) == 13
+    assert rows[("behavior_feed", "rejected")] == 0 and rows[("access_log", "late")] == 0
+    assert rows[("login_events", "events")] == 1 and rows[("order_events", "stored_rows")] == 1
