@@ -134,3 +134,16 @@ def test_results_do_not_depend_on_session_time_zone_or_ansi(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_as_arrived_drops_a_late_message_only_from_windows_closed_on_arrival(spark):
+    base = datetime(2023, 3, 6, tzinfo=timezone.utc)
+    lines = ["1,10,100,pv,1511658000", "2,20,100,pv,1511658301", "3,5,100,pv,1511658000"]
+    # Arrival order: item 10 at 01:00, item 20 at 01:05:01, then item 5 back at 01:00.
+    rows = [(0, i, base + timedelta(seconds=i), "user-behavior", line) for i, line in enumerate(lines)]
+    folder = write_tables(spark, behavior_feed=rows)
+    got = leaderboards.hot_items_as_arrived(spark, folder).where(F.col("item_id") == 5).collect()
+    ends = sorted(r.window_end for r in got)
+    # Windows ending at or before 01:05:01 had closed when item 5 arrived; 01:10 .. 02:00 had not.
+    assert ends[0] == utc(2017, 11, 26, 1, 10) and len(ends) == 11
+    assert leaderboards.hot_items(spark, folder).where(F.col("item_id") == 5).count() == 12
