@@ -33,7 +33,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     nothing: the rows lie in the shared folder.
     """
     path = f"{work_dir(df.sparkSession)}/llm/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

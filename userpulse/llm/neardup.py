@@ -251,6 +251,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
         .withColumnRenamed("id", key)
 
 
+def deduplicated(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``df`` that stand for their group; texts without words all stay."""
+    kept = near_duplicates(df, key, text).where("kept").select(key)
+    return df.join(kept, key, "left_semi").select(df.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(documents(spark, tables_dir))

@@ -141,22 +141,34 @@ def scored(spark: SparkSession, model: dict[int, Gaussian], values: Column) -> C
     return score(values)
 
 
+def held_out(key: Column) -> Column:
+    """Whether a row's label is kept for measuring and never learned from: one in five."""
+    return F.crc32(key.cast("string")) % 5 == 0
+
+
+def learned(known: DataFrame, labels: DataFrame, key: str, label: str) -> dict[int, Gaussian]:
+    """The model of stored statistics (key, statistics) and the labels that aren't held out."""
+    labels = labels.where(~held_out(F.col(key))).select(F.col(key).alias("key"), F.col(label).alias("label"))
+    return fit(known.select(F.col(key).alias("key"), "statistics").join(labels, "key"))
+
+
 def score_documents(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                     label: str = "quality") -> DataFrame:
-    """(key, held_out, score, predicted) of every row of ``df``.
-
-    Labels whose key has ``crc32(key as text) mod 5 = 0`` are held out for measuring and never
-    learned from. The texts are read once.
-    """
+    """(key, held_out, score, predicted) of every row of ``df``. The texts are read once."""
+    known = saved(df.select(key, statistics(df.sparkSession, F.col(text)).alias("statistics")), "statistics")
+    model = learned(known, labels, key, label)
+    score = scored(df.sparkSession, model, F.col("statistics"))
+    return known.select(key, held_out(F.col(key)).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def accepted(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+             label: str = "quality") -> DataFrame:
+    """The rows of ``df`` whose score reaches the threshold. Texts stay where they are read: their
+    statistics are computed again instead of moving the texts to stored ones."""
     spark = df.sparkSession
-    known = saved(df.select(
-        F.col(key).alias("key"), statistics(spark, F.col(text)).alias("statistics")), "statistics")
-    held_out = F.crc32(F.col("key").cast("string")) % 5 == 0
-    learned = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where(~held_out)
-    model = fit(known.join(learned, "key"))
-    score = scored(spark, model, F.col("statistics"))
-    return known.select(F.col("key").alias(key), held_out.alias("held_out"), score.alias("score")) \
-        .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    model = learned(df.select(key, statistics(spark, F.col(text)).alias("statistics")), labels, key, label)
+    return df.where(scored(spark, model, statistics(spark, F.col(text))) >= THRESHOLD)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -200,8 +200,9 @@ def with_secrets(df: DataFrame, models: dict[str, Automaton], text: str = "text"
     return df.withColumn("secrets", _spans(df.sparkSession, F.col(text), models))
 
 
-def redacted(df: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``df`` with every credential in its texts replaced by ``mask``; null texts stay null."""
+def redacted(df: DataFrame, text: str = "text", mask: str = "[secret]", size: str = "n_chars") -> DataFrame:
+    """``df`` with every credential in its texts replaced by ``mask``; null texts stay null. A
+    column ``size`` is brought up to date."""
     models = learn_formats(df, text)
     # Texts without one keep their value; overlapping spans are masked once.
     pieces = F.aggregate(
@@ -215,7 +216,10 @@ def redacted(df: DataFrame, text: str = "text", mask: str = "[secret]") -> DataF
         lambda state: F.concat(state["done"], F.substring(F.col(text), state["at"] + 1, F.length(text))),
     )
     masked = F.when(F.size("secrets") > 0, pieces).otherwise(F.col(text))
-    return with_secrets(df, models, text).withColumn(text, masked).select(df.columns)
+    done = with_secrets(df, models, text).withColumn(text, masked)
+    if size in df.columns:
+        done = done.withColumn(size, F.length(text).cast(df.schema[size].dataType))
+    return done.select(df.columns)
 
 
 def _listed(spans: Column) -> Column:

@@ -167,6 +167,17 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
             "kept_text": F.col("_kept.text")}).drop("_id", "_spans", "_kept")
 
 
+def deduplicated(df: DataFrame, key: str = "doc_id", text: str = "text", size: str = "n_chars") -> DataFrame:
+    """``df`` without repeated passages. Texts that have none stay as they are, texts with nothing
+    else are left out, and a column ``size`` is brought up to date."""
+    done = without_repeats(df, key, text)
+    done = done.where("n_removed = 0 or n_removed < n_words").withColumn(
+        text, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(text)))
+    if size in df.columns:
+        done = done.withColumn(size, F.length(text).cast(df.schema[size].dataType))
+    return done.select(df.columns)
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document repeat an earlier passage, and a digest of the others."""
     return without_repeats(documents(spark, tables_dir).select("doc_id", "text")).select(
