@@ -55,6 +55,11 @@ def slices(texts: pa.Array):
         start = end
 
 
+def strings(values: pa.Array) -> list[str]:
+    """The Python strings of many short values, faster than one by one."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of ``texts`` in one array, and where each text's words start and end in it.
 
@@ -72,9 +77,7 @@ def hashed(words: pa.Array) -> np.ndarray:
     """64-bit hashes of ``words``; each distinct word is hashed once."""
     coded = words.dictionary_encode()
     distinct = np.fromiter(
-        map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()),
-        np.uint64, len(coded.dictionary),
-    )
+        map(xxhash.xxh3_64_intdigest, strings(coded.dictionary)), np.uint64, len(coded.dictionary))
     return distinct[coded.indices.to_numpy()] if len(words) else distinct
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import heapq
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from userpulse.llm.common import documents, saved, shared_file, slices
+from userpulse.llm.common import documents, saved, shared_file, slices, strings
 from userpulse.session import ship_package
 
 CAPACITY = 2048
@@ -33,6 +34,16 @@ BUCKET_ROWS = 500_000
 SLOTS = "slot_length int, first_rank long, end_rank long, first_sequence long, slot_offset long"
 
 
+def _plainer(texts: pa.Array) -> pa.Array:
+    """``texts`` with fewer distinct words but the same tokens: A-Z in lower case, as the
+    vocabulary has them, and a full stop or comma at a word's end as a word of its own, as it is
+    a token of its own. Some letters join a following accent in one case only, so texts with
+    separate accents keep their case."""
+    if not pc.any(pc.match_substring_regex(texts, "\\p{M}")).as_py():
+        texts = pc.ascii_lower(texts)
+    return pc.replace_substring_regex(texts, r"([a-z])([.,])(\s|$)", r"\1 \2\3")
+
+
 class WordTokenizer:
     """Tokenizes whole texts word by word and remembers the words.
 
@@ -51,26 +62,25 @@ class WordTokenizer:
         self.starts = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.index) > KNOWN_WORDS:
-            self._forget()
         new = [word for word in words if word not in self.index]
+        if len(self.index) + len(new) > KNOWN_WORDS:
+            self._forget()
+            new = words
         if not new:
             return
         encoded = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
         self.ids = np.concatenate([self.ids, flat])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text starts and ends in it."""
-        lists = pc.ascii_split_whitespace(texts)
+        lists = pc.ascii_split_whitespace(_plainer(texts))
         coded = lists.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = strings(coded.dictionary)
         self._learn(words)
-        if any(word not in self.index for word in words):
-            self._learn(words)
         places = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         places = places[coded.indices.to_numpy()] if words else places
         starts, sizes = self.starts[places], self.starts[places + 1] - self.starts[places]
