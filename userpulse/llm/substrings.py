@@ -54,37 +54,39 @@ def _anchors(batches):
                 [batch.column(0).take(pa.array(owners)), pa.array(anchors[new])], names=["id", "anchor"])
 
 
+def _joined(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Texts of the words between bounds, joined by single spaces."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), " ")
+
+
 def _segments(batches):
     """The words around recurring anchors: one row for each run of windows with one anchor, or for
     each window if the anchor is common."""
     for batch in batches:
         ids, hits = batch.column(0), batch.column(2)
         for first, texts in slices(batch.column(1)):
-            rows = []
-            for i in range(len(texts)):
-                words, bounds = words_of(texts.slice(i, 1))
-                starts, places, anchors = _window_anchors(words, bounds)
-                known = hits[first + i].values
-                names = known.field("anchor").to_numpy()
-                common = names[known.field("common").to_numpy(zero_copy_only=False)]
-                hit = np.isin(anchors, names)
-                starts, places, anchors = starts[hit], places[hit], anchors[hit]
-                single = np.isin(anchors, common)
-                new = (np.diff(places, prepend=-1) != 0) | single
-                firsts = np.flatnonzero(new)
-                lasts = np.append(firsts[1:], len(starts)) - 1
-                own, key = words.to_pylist(), ids[first + i].as_py()
-                rows += [
-                    (key, start, end - start, None if alone else anchor, " ".join(own[start:end]))
-                    for start, end, anchor, alone in zip(
-                        starts[firsts].tolist(), (starts[lasts] + WINDOW_WORDS).tolist(),
-                        anchors[firsts].tolist(), single[firsts].tolist(), strict=True)
-                ]
-            if rows:
-                types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)],
-                    names=["id", "start", "n_words", "anchor", "words"])
+            words, bounds = words_of(texts)
+            starts, places, anchors = _window_anchors(words, bounds)
+            # An anchor that recurs for one text does so for all.
+            known = hits.slice(first, len(texts)).flatten()
+            names = known.field("anchor").to_numpy()
+            common = names[known.field("common").to_numpy(zero_copy_only=False)]
+            hit = np.isin(anchors, names)
+            starts, places, anchors = starts[hit], places[hit], anchors[hit]
+            if not len(starts):
+                continue
+            single = np.isin(anchors, common)
+            firsts = np.flatnonzero((np.diff(places, prepend=-1) != 0) | single)
+            begins = starts[firsts]
+            sizes = starts[np.append(firsts[1:], len(starts)) - 1] + WINDOW_WORDS - begins
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            inside = np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])
+            owners = np.searchsorted(bounds, begins, side="right") - 1
+            yield pa.RecordBatch.from_arrays([
+                ids.take(pa.array(first + owners)), pa.array(begins - bounds[owners], pa.int32()),
+                pa.array(sizes, pa.int32()), pa.array(anchors[firsts], mask=single[firsts]),
+                _joined(words.take(pa.array(inside)), ends),
+            ], names=["id", "start", "n_words", "anchor", "words"])
 
 
 def _search(table: pa.Table) -> pa.Table:
@@ -143,15 +145,22 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 
 def _kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = []
-    for text, own in zip(texts, spans, strict=True):
-        words = words_of(pa.array([text.as_py() or ""]))[0].to_pylist()
-        keep = np.ones(len(words), bool)
-        for span in own.as_py() or ():
-            keep[span["start"] : span["end"]] = False
-        kept = [word for word, stays in zip(words, keep.tolist(), strict=True) if stays]
-        rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "text": " ".join(kept)})
-    return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]))
+    """The number of words, that of words inside the spans, and the others, for each text."""
+    parts = []
+    for first, part in slices(texts):
+        words, bounds = words_of(part)
+        own = spans.slice(first, len(part))
+        owners = np.repeat(np.arange(len(part)), pc.fill_null(pc.list_value_length(own), 0))
+        own = own.flatten()
+        change = np.zeros(len(words) + 1, np.int64)
+        np.add.at(change, bounds[owners] + own.field("start").to_numpy(), 1)
+        np.add.at(change, bounds[owners] + own.field("end").to_numpy(), -1)
+        keep = np.cumsum(change)[:-1] == 0
+        kept = np.concatenate(([0], np.cumsum(keep)))[bounds]
+        parts.append(pa.StructArray.from_arrays([
+            pa.array(np.diff(bounds)), pa.array(np.diff(bounds) - np.diff(kept)),
+            _joined(words.filter(pa.array(keep)), kept)], names=["n_words", "n_removed", "text"]))
+    return pa.concat_arrays(parts)
 
 
 def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
