@@ -30,6 +30,8 @@ SIGNATURE = 128
 MIN_ESTIMATE = 0.6
 # Nodes of up to this many documents are compared exhaustively.
 NODE_DOCUMENTS = 100
+# A larger node in which this share of members is like one of them is a single group.
+DENSE_SHARE = 0.9
 # Full sets are compared in blocks of about this many documents.
 BLOCK_DOCUMENTS = 256
 # Documents of a large group that all its blocks have in common.
@@ -127,10 +129,10 @@ def outlined(sketches: DataFrame) -> DataFrame:
     """Links (a, b) that join every two similar documents into one group, among others.
 
     ``sketches`` is a stored table with one row per distinct set. A node that is too large for
-    exhaustive comparison ties its members to one of them. If that reaches all, the node is one
-    group and done: even a third of all documents need not be told apart further. Otherwise it
-    branches by another minwise value, in places by two, so that similar pairs stay together in
-    one child on average.
+    exhaustive comparison ties the members that are like one of them to it. If those are nearly all,
+    the rest is tied to it as well, to be judged on full sets, and the node is done: even a third of
+    all documents need not be told apart further. Otherwise it branches by another minwise value, in
+    places by two, so that similar pairs stay together in one child on average.
     """
     signatures = sketches.select("id", "signature")
     nodes = sketches.select("id", F.posexplode("tokens")).select("id", F.xxhash64("pos", "col").alias("node"))
@@ -149,14 +151,16 @@ def outlined(sketches: DataFrame) -> DataFrame:
         pivots = signatures.select(F.col("id").alias("pivot"), F.col("signature").alias("_pivot"))
         large = saved(large.join(signatures, "id").join(pivots, "pivot").withColumn(
             "near", estimate("signature", "_pivot") >= MIN_ESTIMATE).drop("_pivot"), "nodes")
-        links.append(large.where("near and id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
-        mixed_nodes = large.where("not near").select("node").distinct()
+        dense = large.groupBy("node").agg(F.avg(F.col("near").cast("int")).alias("share"))
+        large = large.join(dense.select("node", (F.col("share") >= DENSE_SHARE).alias("dense")), "node")
+        links.append(large.where("(near or dense) and id != pivot").select(
+            F.col("id").alias("a"), F.col("pivot").alias("b")))
         level += 1
         # Every node picks its own coordinates: one, and in a third of the nodes another.
         picks = [F.pmod(F.xxhash64("node", F.lit(2 * level + i)), F.lit(SIGNATURE)).cast("int") for i in (0, 1)]
         children = [F.xxhash64("node", pick, F.substring("signature", 2 * pick + 1, F.lit(2))) for pick in picks]
         second = F.pmod(F.xxhash64("node", F.lit(-level)), F.lit(3)) == 0
-        nodes = large.join(mixed_nodes, "node").select("id", F.explode(
+        nodes = large.where("not dense").select("id", F.explode(
             F.when(second, F.array(*children)).otherwise(F.array(children[0]))).alias("node"))
     found = links[0]
     for more in links[1:]:
