@@ -128,3 +128,19 @@ def test_quality_summary_has_every_measure_on_clean_tables(spark):
     assert len(rows) == 13
     assert rows[("behavior_feed", "rejected")] == 0 and rows[("access_log", "late")] == 0
     assert rows[("login_events", "events")] == 1 and rows[("order_events", "stored_rows")] == 1
+
+
+def test_extreme_epochs_are_quarantined_and_stop_no_job(spark):
+    from userpulse import schemas
+    from userpulse.operators import ingest
+
+    extremes = [-(2**63), 2**63 - 1, 1_678_060_800_000_000]
+    logins = spark.createDataFrame(
+        [(i, 1, "10.0.0.1", "fail", t) for i, t in enumerate([*extremes, 1_678_060_800])], schemas.LOGIN_EVENTS)
+    assert [r.login_id for r in ingest.clean_logins(logins).collect()] == [3]
+    assert {(r.login_id, r.reason) for r in ingest.login_rejects(logins).collect()} == {
+        (i, "bad_event_time") for i in range(3)}
+    feed = spark.createDataFrame(
+        [(0, i, None, "user-behavior", f"1,2,3,pv,{t}") for i, t in enumerate(extremes)], schemas.BEHAVIOR_FEED)
+    parsed = ingest.parse_behavior(feed.select("kafka_partition", "msg_offset", "value")).collect()
+    assert [r.reason for r in parsed] == ["bad_integer"] * 3

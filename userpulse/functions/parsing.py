@@ -62,7 +62,7 @@ def strict_integer(text: Column, dtype: str = "bigint") -> Column:
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds as a UTC instant; null when the instant is outside Spark's timestamp range."""
-    return F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def strict_log_time(text: Column) -> Column:

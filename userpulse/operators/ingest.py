@@ -148,26 +148,28 @@ def _event_reason(key_col: str) -> F.Column:
     return (
         F.when(F.col(key_col).isNull(), F.lit(f"null_{key_col}"))
         .when(F.col("event_time").isNull(), F.lit("null_event_time"))
+        .when(epoch_seconds_to_timestamp(F.col("event_time")).isNull(), F.lit("bad_event_time"))
     )
 
 
 def clean_events(events: DataFrame, id_col: str, key_col: str, columns: list[str]) -> DataFrame:
-    """One row per distinct ``id_col`` with ``key_col`` and ``event_time`` present.
+    """One row per distinct ``id_col`` with ``key_col`` present and an ``event_time`` that is an
+    instant Spark can represent.
 
     Copies of one event are identical in every column, so a distinct over the id and the kept
     columns is exactly one row per id (and runs as a hash aggregate). The epoch seconds become a
     UTC instant; all other columns are kept verbatim.
     """
     deduped = events.select(id_col, *columns).distinct()
-    kept = deduped.where(F.col(key_col).isNotNull() & F.col("event_time").isNotNull())
-    return kept.withColumn("event_time", F.timestamp_seconds("event_time"))
+    timed = deduped.withColumn("event_time", epoch_seconds_to_timestamp(F.col("event_time")))
+    return timed.where(F.col(key_col).isNotNull() & F.col("event_time").isNotNull())
 
 
 def event_rejects(events: DataFrame, id_col: str, key_col: str, columns: list[str]) -> DataFrame:
-    """Quarantine: one row per distinct event lacking ``key_col`` or ``event_time``, unchanged."""
+    """Quarantine: one row per distinct event lacking ``key_col`` or a possible ``event_time``,
+    unchanged."""
     deduped = events.select(id_col, *columns).distinct()
-    rejected = deduped.where(F.col(key_col).isNull() | F.col("event_time").isNull())
-    return rejected.withColumn("reason", _event_reason(key_col))
+    return deduped.withColumn("reason", _event_reason(key_col)).where(F.col("reason").isNotNull())
 
 
 LOGIN_COLUMNS = ["user_id", "ip", "event_type", "event_time"]

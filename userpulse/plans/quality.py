@@ -18,6 +18,7 @@ from userpulse.operators import ingest
 from userpulse.operators.disorder import high_water
 from userpulse.plans import feeds
 from userpulse.plans.leaderboards import URL_LATENESS_MICROS, requests_with_high_water
+from userpulse.functions.parsing import epoch_seconds_to_timestamp
 from userpulse.sources.tables import read_table
 
 
@@ -84,7 +85,7 @@ def input_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     def event_counts(name: str, id_col: str, key_col: str) -> DataFrame:
         events = read_table(spark, tables_dir, name, [id_col, key_col, "event_time"])
         distinct = events.groupBy(id_col, key_col, "event_time").agg(F.count(F.lit(1)).alias("copies"))
-        missing = F.col(key_col).isNull() | F.col("event_time").isNull()
+        missing = F.col(key_col).isNull() | epoch_seconds_to_timestamp(F.col("event_time")).isNull()
         return distinct.agg(
             F.sum("copies").alias("stored_rows"),
             F.count(F.lit(1)).alias("events"),

@@ -43,6 +43,15 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(full).parquet(path).drop("batch_id")
 
 
+def landed_before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """Rows that micro-batches before ``batch_id`` wrote below ``path``. A replayed batch does not
+    see its own earlier output."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    full = StructType([*schema.fields]).add("batch_id", "long")
+    return spark.read.schema(full).parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
 def to_console(rows: DataFrame, checkpoint_path: str, output_mode: str = "append", trigger: dict | None = None):
     """Print every result row of a stream as it is emitted (the console sink), untruncated."""
     writer = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from userpulse.functions.parsing import epoch_seconds_to_timestamp
 from userpulse.streaming import sequences
 from userpulse.streaming.common import write_batch
 
@@ -29,10 +30,9 @@ PAIR_OUTPUT = T.StructType([
 def clean_login_stream(raw: DataFrame) -> DataFrame:
     """Raw login events (epoch seconds) as clean typed events; events without a user or a time
     are left out. Repeated deliveries of one login_id are removed by the detectors' state."""
-    kept = raw.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    return kept.select(
-        "login_id", "user_id", "ip", "event_type", F.timestamp_seconds("event_time").alias("event_time")
-    )
+    return raw.select(
+        "login_id", "user_id", "ip", "event_type", epoch_seconds_to_timestamp(F.col("event_time")).alias("event_time")
+    ).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
 
 
 def _start(rows: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None) -> StreamingQuery:

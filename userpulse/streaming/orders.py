@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from userpulse.functions.parsing import epoch_seconds_to_timestamp
 from userpulse.streaming import sequences
 from userpulse.streaming.common import write_batch
 
@@ -23,10 +24,9 @@ OUTCOME_OUTPUT = T.StructType([
 def clean_order_stream(raw: DataFrame) -> DataFrame:
     """Raw order events (epoch seconds) as clean typed events; events without an order or a
     time are left out. Repeated deliveries are removed by the detector's state."""
-    kept = raw.where(F.col("order_id").isNotNull() & F.col("event_time").isNotNull())
-    return kept.select(
-        "order_event_id", "order_id", "event_type", F.timestamp_seconds("event_time").alias("event_time")
-    )
+    return raw.select(
+        "order_event_id", "order_id", "event_type", epoch_seconds_to_timestamp(F.col("event_time")).alias("event_time")
+    ).where(F.col("order_id").isNotNull() & F.col("event_time").isNotNull())
 
 
 def start_payment_outcomes(
