@@ -13,7 +13,7 @@ def _stars(links: DataFrame) -> DataFrame:
     neighbours, then the smaller ones. Components stay; paths get shorter."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     least = larger.groupBy("a").agg(F.min("b").alias("m"))
     smaller = larger.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return smaller.unionByName(least.withColumnRenamed("m", "b")).where("a > b").distinct()

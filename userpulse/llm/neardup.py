@@ -131,8 +131,7 @@ def outlined(sketches: DataFrame) -> DataFrame:
     ``sketches`` is a stored table with one row per distinct set. A node that is too large for
     exhaustive comparison ties the members that are like one of them to it. If those are nearly all,
     the rest is tied to it as well, to be judged on full sets, and the node is done: even a third of
-    all documents need not be told apart further. Otherwise it branches by another minwise value, in
-    places by two, so that similar pairs stay together in one child on average.
+    all documents need not be told apart further. Otherwise it branches by two more minwise values.
     """
     signatures = sketches.select("id", "signature")
     nodes = sketches.select("id", F.posexplode("tokens")).select("id", F.xxhash64("pos", "col").alias("node"))
@@ -156,12 +155,10 @@ def outlined(sketches: DataFrame) -> DataFrame:
         links.append(large.where("(near or dense) and id != pivot").select(
             F.col("id").alias("a"), F.col("pivot").alias("b")))
         level += 1
-        # Every node picks its own coordinates: one, and in a third of the nodes another.
+        # Every node picks its own two coordinates.
         picks = [F.pmod(F.xxhash64("node", F.lit(2 * level + i)), F.lit(SIGNATURE)).cast("int") for i in (0, 1)]
-        children = [F.xxhash64("node", pick, F.substring("signature", 2 * pick + 1, F.lit(2))) for pick in picks]
-        second = F.pmod(F.xxhash64("node", F.lit(-level)), F.lit(3)) == 0
-        nodes = large.where("not dense").select("id", F.explode(
-            F.when(second, F.array(*children)).otherwise(F.array(children[0]))).alias("node"))
+        values = [F.substring("signature", 2 * pick + 1, F.lit(2)) for pick in picks]
+        nodes = large.where("not dense").select("id", F.xxhash64("node", *picks, *values).alias("node"))
     found = links[0]
     for more in links[1:]:
         found = found.unionByName(more)
