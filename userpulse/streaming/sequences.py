@@ -1,12 +1,14 @@
 """Continuous sequence detectors on keyed state (``applyInPandasWithState``).
 
-Rows of one key may arrive out of order, so each key buffers its unreleased events and releases
-them in (event time, id) order once they fall below the watermark: no event that is not late can
-come before them any more. Released events drive a small per-key machine; the state holds only
-the unreleased buffer and what a future event could still match, and is removed as soon as
-nothing can. An event-time timeout wakes a key when the watermark passes its next release or
-deadline, so results come out even if the key receives no further events. Rows already below
-the watermark when they arrive are late and are dropped.
+Events of one key may arrive out of order. The *event clock* trails the greatest event time read in
+earlier micro-batches by a small delay; an event before it is late. A result is final, and emitted
+once, when the clock has passed the last instant at which an event in time could still change it. A
+late event counts wherever its result is not final yet, and is dropped elsewhere.
+
+Spark itself drops rows before its watermark. It is therefore set back by the detector's horizon:
+the longest time by which a late event can matter. The state of a key holds only what a future event
+could still meet. An event-time timeout wakes a key when its next result becomes final, so results
+come out even if the key receives no further events.
 
 All times inside the state are epoch microseconds, so no timestamp ever has to fit pandas'
 nanosecond range.
@@ -14,6 +16,7 @@ nanosecond range.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,83 +27,85 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from userpulse.session import ship_package
 from userpulse.streaming.common import after_watermark
 
-LOGIN_DELAY = "1 millisecond"
-ORDER_DELAY = "1 millisecond"
+# How far the event clock trails the greatest event time read.
+DELAY_MS = 1
 HORIZON_US = 2_000_000
 DEADLINE_US = 900_000_000
 
-# Last instant representable as a pandas timestamp (nanoseconds in 64 bits), in microseconds.
-_CLOCK_LIMIT_US = 9_223_372_036_854_775
-
-_BUFFER = "buf_id array<bigint>, buf_us array<bigint>, buf_type array<string>, buf_ip array<string>"
+# Before any event has been read, no event is late.
+NO_CLOCK = -(2**63)
+# Spark's watermark column has to fit pandas' timestamps, which end in 2262. From 2200 on (in
+# microseconds) it therefore runs 2**13 times slower, so that it reaches every possible event time.
+_SLOW_FROM_US = 7_258_118_400_000_000
+_SLOW_BITS = 13
 
 PAIR_SCHEMA = "first_login_id bigint, next_login_id bigint, user_id bigint, ip string, event_type string"
-PAIR_STATE = f"{_BUFFER}, last_id bigint, last_us bigint, last_type string, last_ip string"
+PAIR_STATE = (
+    "ids array<bigint>, times array<bigint>, types array<string>, ips array<string>, "
+    "last_id bigint, last_us bigint, last_type string, last_ip string"
+)
 
 ALERT_SCHEMA = "login_id bigint, user_id bigint, ip string, event_time_us bigint"
-BURST_STATE = (
-    f"{_BUFFER}, recent_us array<bigint>, flush_us bigint, first_id bigint, first_us bigint, "
-    "first_ip string, size bigint"
-)
+BURST_STATE = "ids array<bigint>, times array<bigint>, ips array<string>, clock_us bigint"
 
 OUTCOME_SCHEMA = (
     "create_event_id bigint, order_id bigint, outcome string, create_us bigint, pay_event_id bigint, pay_us bigint"
 )
-ORDER_STATE = f"{_BUFFER}, open_id array<bigint>, open_us array<bigint>"
-
-
-def _buffered(state: GroupState, batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """The key's unreleased events plus the new ones that are not late, deduplicated by id and
-    sorted by (us, id). A new event below the watermark is late: its place in the order has
-    already been given away, so it is dropped."""
-    watermark = _watermark_us(state)
-    frames = []
-    if state.exists:
-        s = state.get
-        frames.append(pd.DataFrame({"id": s[0], "us": s[1], "type": s[2], "ip": s[3]}))
-    for pdf in batches:
-        frames.append(pdf.loc[pdf["us"] >= watermark, ["id", "us", "type", "ip"]])
-    if not frames:
-        return pd.DataFrame({"id": [], "us": [], "type": [], "ip": []})
-    events = pd.concat(frames, ignore_index=True)
-    events = events.drop_duplicates("id").sort_values(["us", "id"], kind="mergesort")
-    return events.reset_index(drop=True)
+ORDER_STATE = (
+    "create_ids array<bigint>, create_times array<bigint>, settled array<boolean>, "
+    "pay_ids array<bigint>, pay_times array<bigint>"
+)
 
 
-def _split_release(events: pd.DataFrame, watermark_us: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    ready = events["us"] < watermark_us
-    return events[ready], events[~ready]
+def _set_back_us(horizon_us: int) -> int:
+    """How far Spark's watermark trails the event clock; a millisecond more than the horizon, as
+    Spark also drops rows that equal its watermark."""
+    return horizon_us + 1_000
 
 
-def _buffer_tuple(pending: pd.DataFrame) -> tuple:
-    return (
-        [int(x) for x in pending["id"]],
-        [int(x) for x in pending["us"]],
-        [None if pd.isna(x) else str(x) for x in pending["type"]],
-        [None if pd.isna(x) else str(x) for x in pending["ip"]],
-    )
+def _clock_us(state: GroupState, horizon_us: int) -> int:
+    """The event clock in microseconds."""
+    watermark_ms = int(state.getCurrentWatermarkMs())
+    if watermark_ms <= 0:
+        return NO_CLOCK
+    clock = watermark_ms * 1000 + _set_back_us(horizon_us)
+    return clock if clock <= _SLOW_FROM_US else _SLOW_FROM_US + ((clock - _SLOW_FROM_US) << _SLOW_BITS)
 
 
-def _watermark_us(state: GroupState) -> int:
-    return int(state.getCurrentWatermarkMs()) * 1000
+def _wake_after(state: GroupState, us: int, horizon_us: int) -> None:
+    """Call the key again once the event clock is past ``us``."""
+    clock = us if us <= _SLOW_FROM_US else _SLOW_FROM_US + ((us - _SLOW_FROM_US) >> _SLOW_BITS)
+    at_ms = (clock - _set_back_us(horizon_us)) // 1000
+    state.setTimeoutTimestamp(max(at_ms, int(state.getCurrentWatermarkMs()) + 1))
 
 
-def _keyed_events(events: DataFrame, key: str, id_col: str, delay: str, keep=None) -> DataFrame:
-    """Project events to (key, id, us, type, ip, clock) with a watermark on ``clock``.
-
-    ``clock`` is the event time capped at the last instant pandas can hold (year 2262); it only
-    feeds the watermark, which is identical for every real event time. The exact time travels
-    as microseconds in ``us``.
-    """
-    clock = F.least(F.col("event_time"), F.timestamp_micros(F.lit(_CLOCK_LIMIT_US)))
-    timed = events.withColumn("clock", clock).withWatermark("clock", delay)
+def _arrived(batches: Iterator[pd.DataFrame]) -> list[tuple]:
+    """New events as (us, id, type, ip) in order of time and id, one per id."""
+    events = {}
+    for pdf in batches:
+        text = pdf[["type", "ip"]].astype(object)
+        text = text.where(text.notna(), None)
+        for us, i, kind, ip in zip(pdf["us"].tolist(), pdf["id"].tolist(), text["type"], text["ip"], strict=True):
+            events[i] = (us, i, kind, ip)
+    return sorted(events.values(), key=lambda e: e[:2])
+
+
+def _keyed_events(events: DataFrame, key: str, id_col: str, delay_ms: int, horizon_us: int, keep=None) -> DataFrame:
+    """Project events to (key, id, us, type, ip, clock) with a watermark on ``clock``."""
+    us = F.unix_micros("event_time")
+    start = F.lit(_SLOW_FROM_US)
+    slowed = F.when(us > start, start + F.shiftright(us - start, _SLOW_BITS)).otherwise(us)
+    # Spark's watermark starts at the epoch; earlier events are not late for that.
+    clock = F.timestamp_micros(F.greatest(slowed, F.lit(1_000)))
+    trailing = f"{delay_ms + _set_back_us(horizon_us) // 1000} milliseconds"
+    timed = events.withColumn("clock", clock).withWatermark("clock", trailing)
     if keep is not None:
         timed = timed.where(after_watermark(keep, "clock"))
     ip = F.col("ip") if "ip" in events.columns else F.lit(None).cast("string")
     return timed.select(
         F.col(key),
         F.col(id_col).alias("id"),
-        F.unix_micros("event_time").alias("us"),
+        us.alias("us"),
         F.col("event_type").alias("type"),
         ip.alias("ip"),
         "clock",
@@ -112,36 +117,47 @@ def _keyed_events(events: DataFrame, key: str, id_col: str, delay: str, keep=Non
 
 
 def _pairs(key, batches, state: GroupState):
-    watermark = _watermark_us(state)
-    events = _buffered(state, batches)
-    last = None
+    """What follows an event is final once the clock is past the next event, or HORIZON_US on. So
+    events are released in order up to the clock, and a late one still counts if it comes after the
+    last one released."""
+    clock = _clock_us(state, HORIZON_US)
+    waiting, last = [], None
     if state.exists:
         s = state.get
-        if s[4] is not None:
-            last = (s[4], s[5], s[6], s[7])
-    ready, pending = _split_release(events, watermark)
+        waiting = list(zip(s[1], s[0], s[2], s[3], strict=True))
+        last = (s[5], s[4], s[6], s[7]) if s[4] is not None else None
+    known = {e[1] for e in waiting}
+    new = [e for e in _arrived(batches) if e[1] not in known]
     out = []
-    for row in ready.itertuples(index=False):
-        if last is not None and last[2] == "fail" and row.type == "fail" and row.us - last[1] < HORIZON_US:
-            out.append((last[0], int(row.id), key[0], last[3], row.type))
-        last = (int(row.id), int(row.us), None if pd.isna(row.type) else row.type, None if pd.isna(row.ip) else row.ip)
-    if last is not None and (last[2] != "fail" or last[1] + HORIZON_US <= watermark):
+
+    def release(events):
+        nonlocal last
+        for event in events:
+            if last and last[2] == event[2] == "fail" and event[0] - last[0] < HORIZON_US:
+                out.append((last[1], event[1], key[0], last[3], event[2]))
+            last = event
+
+    release(e for e in waiting if e[0] < clock)
+    if last and last[0] + HORIZON_US <= clock:
         last = None
-    if len(pending) == 0 and last is None:
+    late = [e for e in new if e[0] < clock and e[0] + HORIZON_US > clock]
+    release([e for e in late if last is None or e[:2] > last[:2]])
+    waiting = sorted([e for e in waiting + new if e[0] >= clock], key=lambda e: e[:2])
+    if waiting or last:
+        us, ids, types, ips = (list(x) for x in zip(*waiting, strict=True)) if waiting else ([], [], [], [])
+        state.update((ids, us, types, ips, *((last[1], last[0], last[2], last[3]) if last else (None,) * 4)))
+        _wake_after(state, us[0] if waiting else last[0] + HORIZON_US, HORIZON_US)
+    elif state.exists:
         state.remove()
-    else:
-        state.update((*_buffer_tuple(pending), *(last or (None, None, None, None))))
-        wake = int(pending["us"].min()) if len(pending) else last[1] + HORIZON_US
-        state.setTimeoutTimestamp(max(wake // 1000, state.getCurrentWatermarkMs() + 1))
     if out:
         yield pd.DataFrame(out, columns=["first_login_id", "next_login_id", "user_id", "ip", "event_type"])
 
 
-def consecutive_failures_stream(logins: DataFrame, delay: str = LOGIN_DELAY) -> DataFrame:
+def consecutive_failures_stream(logins: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Pairs of adjacent 'fail' events of one user less than 2 s apart, from a stream of clean
     login events (login_id, user_id, ip, event_type, event_time); append mode."""
     ship_package(logins.sparkSession)
-    keyed = _keyed_events(logins, "user_id", "login_id", delay)
+    keyed = _keyed_events(logins, "user_id", "login_id", delay_ms, HORIZON_US)
     return keyed.groupBy("user_id").applyInPandasWithState(
         _pairs, PAIR_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
@@ -151,58 +167,52 @@ def consecutive_failures_stream(logins: DataFrame, delay: str = LOGIN_DELAY) ->
 # Flush-timer bursts: flush time = HORIZON_US + earliest failure in [t - HORIZON_US, t].
 
 
+def _flush_us(times: list[int], us: int) -> int:
+    """The flush time of a failure at ``us`` among the sorted ``times`` of its key."""
+    at = bisect_left(times, us - HORIZON_US)
+    return (min(times[at], us) if at < len(times) else us) + HORIZON_US
+
+
 def _bursts(key, batches, state: GroupState):
-    watermark = _watermark_us(state)
-    events = _buffered(state, batches)
-    recent: list[int] = []
-    flush = first = None
-    size = 0
+    """A burst is final once the clock is past its flush time. Failures stay for twice HORIZON_US,
+    so that a late one finds the burst it belongs to, open or final."""
+    clock = _clock_us(state, HORIZON_US)
+    kept, before = [], clock
     if state.exists:
-        s = state.get
-        recent = list(s[4] or [])
-        if s[5] is not None:
-            flush, first, size = s[5], (s[6], s[7], s[8]), s[9]
-    ready, pending = _split_release(events, watermark)
-    out = []
-
-    def close():
-        if flush is not None and size >= 2:
-            out.append((first[0], key[0], first[2], first[1]))
-
-    for row in ready.itertuples(index=False):
-        us = int(row.us)
-        recent = [r for r in recent if r >= us - HORIZON_US] + [us]
-        row_flush = recent[0] + HORIZON_US
-        if row_flush != flush:
-            close()
-            flush, first, size = row_flush, (int(row.id), us, None if pd.isna(row.ip) else row.ip), 0
-        size += 1
-    if flush is not None and flush < watermark:
-        close()
-        flush, first, size = None, None, 0
-    recent = [r for r in recent if r + HORIZON_US >= watermark]
-    if len(pending) == 0 and flush is None and not recent:
+        ids, us, ips, before = state.get
+        kept = list(zip(us, ids, ips, strict=True))
+    known = {e[1] for e in kept}
+    times = [e[0] for e in kept]
+    for us, i, _, ip in _arrived(batches):
+        if i not in known and _flush_us(times, us) >= clock:
+            insort(times, us)
+            kept.append((us, i, ip))
+    kept.sort(key=lambda e: e[:2])
+
+    bursts: dict[int, list] = {}
+    for event in kept:
+        bursts.setdefault(_flush_us(times, event[0]), []).append(event)
+    out = [
+        (events[0][1], key[0], events[0][2], events[0][0])
+        for flush, events in bursts.items() if before <= flush < clock and len(events) > 1
+    ]
+    kept = [e for e in kept if e[0] + 2 * HORIZON_US >= clock]
+    if kept:
+        state.update(([e[1] for e in kept], [e[0] for e in kept], [e[2] for e in kept], clock))
+        flushes = [flush for flush in bursts if flush >= clock]
+        _wake_after(state, min(flushes) if flushes else kept[-1][0] + 2 * HORIZON_US, HORIZON_US)
+    elif state.exists:
         state.remove()
-    else:
-        state.update(
-            (*_buffer_tuple(pending), recent, flush, *(first or (None, None, None)), size if flush is not None else None)
-        )
-        wakes = [int(pending["us"].min())] if len(pending) else []
-        if flush is not None:
-            wakes.append(flush)
-        if recent:
-            wakes.append(recent[-1] + HORIZON_US)
-        state.setTimeoutTimestamp(max(min(wakes) // 1000, state.getCurrentWatermarkMs() + 1))
     if out:
         yield pd.DataFrame(out, columns=["login_id", "user_id", "ip", "event_time_us"])
 
 
-def burst_alerts_stream(logins: DataFrame, delay: str = LOGIN_DELAY) -> DataFrame:
+def burst_alerts_stream(logins: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Burst alerts (first failure of each flush-timer burst of two or more) per user, from a
-    stream of clean login events; append mode. Every event advances the watermark, but only
-    'fail' events enter the bursts."""
+    stream of clean login events; append mode. Every event advances the clock, but only 'fail'
+    events enter the bursts."""
     ship_package(logins.sparkSession)
-    keyed = _keyed_events(logins, "user_id", "login_id", delay, keep=F.col("event_type") == "fail")
+    keyed = _keyed_events(logins, "user_id", "login_id", delay_ms, HORIZON_US, keep=F.col("event_type") == "fail")
     alerts = keyed.groupBy("user_id").applyInPandasWithState(
         _bursts, ALERT_SCHEMA, BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
@@ -214,48 +224,61 @@ def burst_alerts_stream(logins: DataFrame, delay: str = LOGIN_DELAY) -> DataFram
 
 
 def _outcomes(key, batches, state: GroupState):
-    watermark = _watermark_us(state)
-    events = _buffered(state, batches)
-    open_creates: list[tuple[int, int]] = []
+    """A create is settled once the clock is past its first pay or has reached its deadline. Creates
+    and pays stay until DEADLINE_US after them: a late create still finds its pay, a late pay its
+    open creates, and a repeated create is known."""
+    clock = _clock_us(state, DEADLINE_US)
+    creates: dict[int, tuple[int, bool]] = {}
+    pays: dict[int, int] = {}
     if state.exists:
         s = state.get
-        open_creates = list(zip(s[4] or [], s[5] or []))
-    ready, pending = _split_release(events, watermark)
-    out = []
-    for row in ready.itertuples(index=False):
-        us = int(row.us)
-        if row.type == "create":
-            open_creates.append((int(row.id), us))
-        elif row.type == "pay":
-            for cid, cus in open_creates:
-                if us - cus < DEADLINE_US:
-                    out.append((cid, key[0], "success", cus, int(row.id), us))
-                else:
-                    out.append((cid, key[0], "timeout", cus, None, None))
-            open_creates = []
-    still_open = []
-    for cid, cus in open_creates:
-        if cus + DEADLINE_US <= watermark:
-            out.append((cid, key[0], "timeout", cus, None, None))
+        creates = dict(zip(s[0], zip(s[1], s[2], strict=True), strict=True))
+        pays = dict(zip(s[3], s[4], strict=True))
+    for us, i, kind, _ in _arrived(batches):
+        if us + DEADLINE_US > clock:
+            if kind == "create":
+                creates.setdefault(i, (us, False))
+            else:
+                pays.setdefault(i, us)
+    in_order = sorted((us, i) for i, us in pays.items())
+    out, wakes = [], []
+    for i, (us, settled) in creates.items():
+        if settled:
+            continue
+        at = bisect_left(in_order, (us, i))
+        paid_us, pay = in_order[at] if at < len(in_order) else (None, None)
+        if pay is not None and paid_us < clock and paid_us - us < DEADLINE_US:
+            out.append((i, key[0], "success", us, pay, paid_us))
+        elif us + DEADLINE_US <= clock:
+            out.append((i, key[0], "timeout", us, None, None))
         else:
-            still_open.append((cid, cus))
-    if len(pending) == 0 and not still_open:
+            # The deadline itself is enough for a timeout, so wake when it is reached.
+            due = us + DEADLINE_US - 1
+            wakes.append(due if pay is None else min(paid_us, due))
+            continue
+        creates[i] = (us, True)
+    creates = {i: c for i, c in creates.items() if c[0] + DEADLINE_US > clock}
+    pays = {i: us for i, us in pays.items() if us + DEADLINE_US > clock}
+    if creates or pays:
+        state.update((
+            list(creates), [c[0] for c in creates.values()], [c[1] for c in creates.values()],
+            list(pays), list(pays.values()),
+        ))
+        latest = max([c[0] for c in creates.values()] + list(pays.values()))
+        _wake_after(state, min(wakes) if wakes else latest + DEADLINE_US, DEADLINE_US)
+    elif state.exists:
         state.remove()
-    else:
-        state.update((*_buffer_tuple(pending), [c[0] for c in still_open], [c[1] for c in still_open]))
-        wakes = [int(pending["us"].min())] if len(pending) else []
-        wakes += [c[1] + DEADLINE_US for c in still_open]
-        state.setTimeoutTimestamp(max(min(wakes) // 1000, state.getCurrentWatermarkMs() + 1))
     if out:
         frame = pd.DataFrame(out, columns=["create_event_id", "order_id", "outcome", "create_us", "pay_event_id", "pay_us"])
         yield frame.astype({"pay_event_id": "Int64", "pay_us": "Int64"})
 
 
-def payment_outcomes_stream(orders: DataFrame, delay: str = ORDER_DELAY) -> DataFrame:
+def payment_outcomes_stream(orders: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """One outcome per create ('success' with its pay, or 'timeout' once the deadline has passed
     in event time) from a stream of clean order events; append mode."""
     ship_package(orders.sparkSession)
-    keyed = _keyed_events(orders, "order_id", "order_event_id", delay, keep=F.col("event_type").isin("create", "pay"))
+    keep = F.col("event_type").isin("create", "pay")
+    keyed = _keyed_events(orders, "order_id", "order_event_id", delay_ms, DEADLINE_US, keep)
     outcomes = keyed.groupBy("order_id").applyInPandasWithState(
         _outcomes, OUTCOME_SCHEMA, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
