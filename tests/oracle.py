@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RAW_TABLES = ["behavior_feed", "access_log", "login_events", "order_events"]
+RAW_TABLES = ["behavior_feed", "access_log", "login_events", "order_events", "gateway_logins"]
 
 
 def tables_dir(scale: str) -> str:

@@ -65,7 +65,9 @@ def parse_behavior(messages: DataFrame, value_col: str = "value", with_reason: b
     return typed.withColumn("reason", reason)
 
 
-def behavior_rows(feed: DataFrame, where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+def behavior_rows(
+    feed: DataFrame, where: Column | None = None, columns: list[str] | None = None, repeats: bool = False
+) -> DataFrame:
     """Typed behaviour rows, one per distinct message, malformed messages left out.
 
     ``where`` filters the valid rows and ``columns`` (default: all typed columns) picks what to
@@ -73,7 +75,8 @@ def behavior_rows(feed: DataFrame, where: Column | None = None, columns: list[st
     Stored copies of a message are identical in every column, so deduplicating on the key
     together with the kept columns is exact; filtering and projecting first means the
     deduplication shuffle carries only the rows and columns a job needs, and keeping every
-    column in the grouping key lets Spark use a hash aggregate.
+    column in the grouping key lets Spark use a hash aggregate. With ``repeats`` the copies stay, which
+    saves that shuffle where they change no result.
     """
     parsed = parse_behavior(feed, with_reason=False)
     valid = parsed.where(
@@ -85,7 +88,8 @@ def behavior_rows(feed: DataFrame, where: Column | None = None, columns: list[st
     )
     if where is not None:
         valid = valid.where(where)
-    return valid.select(*FEED_KEY, *(columns or BEHAVIOR_COLUMNS)).distinct()
+    kept = valid.select(*FEED_KEY, *(columns or BEHAVIOR_COLUMNS))
+    return kept if repeats else kept.distinct()
 
 
 def behavior_rejects(feed: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def sliding_counts(
 
 def top_n(
     rows: DataFrame,
-    group_col: str,
+    group_col: str | list[str],
     order: list[Column],
     n: int,
     rank_name: str = "rank",

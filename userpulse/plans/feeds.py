@@ -35,13 +35,17 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def behavior(
-    spark: SparkSession, tables_dir: str, where: Column | None = None, columns: list[str] | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    where: Column | None = None,
+    columns: list[str] | None = None,
+    repeats: bool = False,
 ) -> DataFrame:
     """Typed behaviour rows (see ``parse_behavior_feed``), optionally filtered and narrowed to
     ``columns`` before deduplication; the input of the item leaderboards. ``columns`` may name
-    the arrival time ``msg_time`` too."""
+    the arrival time ``msg_time`` too, and ``repeats`` keeps stored copies."""
     feed = _feed(spark, tables_dir, with_arrival="msg_time" in (columns or []))
-    return ingest.behavior_rows(feed, where, columns)
+    return ingest.behavior_rows(feed, where, columns, repeats)
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from userpulse.functions.text import REPORT_TIME_FORMAT_MS, utc_text
 from userpulse.operators import ingest, reports, windows
+from userpulse.operators.sequences import keyed_scan
 from userpulse.operators.disorder import arrival_high_water, high_water
 from userpulse.plans import feeds
 from userpulse.sources.tables import read_table
@@ -28,6 +29,8 @@ LEGACY_LABEL_OFFSET_MS = 9_999
 # Disorder tolerated by the url leaderboard before a line counts as late.
 URL_LATENESS = "10 seconds"
 URL_LATENESS_MICROS = 10_000_000
+# After a window's end, event time has to advance so far before its report is printed.
+REPORT_DELAY_MICROS = 20_000_000
 
 
 def _views(spark: SparkSession, tables_dir: str, behavior: str = "pv", key: str = "item_id") -> DataFrame:
@@ -141,6 +144,30 @@ def hot_urls_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hot_urls_as_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot urls of every log file read on its own in write order: late lines miss the windows that had
+    closed, and a report waits for the line that releases it.
+
+    ``report_line_id`` is the file's first parsed line at least ``REPORT_DELAY_MICROS`` after the
+    window's end, null if there is none. Only lines that set a new high time can be the first.
+    """
+    lines = requests_with_high_water(spark, tables_dir)
+    counts = windows.sliding_counts(
+        lines.where(F.col("method") == "GET"), "event_time", ["source_file", "url"], URL_WINDOW, URL_SLIDE,
+        counts_in=_counts_before_close(URL_LATENESS))
+    top = windows.top_n(counts, ["source_file", "window_end"], [F.col("view_count").desc(), F.col("url")], TOP_N)
+    ranked = top.select(
+        "source_file", (F.unix_micros("window_end") + REPORT_DELAY_MICROS).alias("_us"), F.lit(0).alias("_kind"),
+        F.col("rank").cast("long").alias("line_id"), "window_end", "rank", "url", "view_count")
+    highs = lines.where(F.col("high_time").isNull() | (F.col("event_time") > F.col("high_time"))).select(
+        "source_file", F.unix_micros("event_time").alias("_us"), F.lit(1).alias("_kind"), "line_id")
+    released = keyed_scan(
+        ranked.unionByName(highs, allowMissingColumns=True), ["source_file"], "_us", ["_us", "_kind", "line_id"],
+        F.when(F.col("_kind") == 1, F.col("line_id")), "min", True, "report_line_id")
+    return released.where("_kind = 0").select(
+        "source_file", "window_end", "rank", "url", "view_count", "report_line_id")
+
+
 def hot_items_as_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot items as a job with an ascending watermark reports them when messages arrive out of
     order: read in arrival order (msg_time, partition, offset), the watermark trails the latest
@@ -188,6 +215,34 @@ FROM ranked WHERE rk <= {TOP_N}
     )
 
 
+HOT_URLS_AS_ARRIVED_SQL = feeds.LOG_CTE + f""",
+marked AS (
+  SELECT *, max(event_time) OVER (PARTITION BY source_file ORDER BY line_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM parsed_log
+),
+spread AS (
+  SELECT source_file, url, high, ((epoch_us(event_time) // 5000000) + i) * 5000000 AS end_us
+  FROM marked, range(1, 13) t(i) WHERE method = 'GET'
+),
+counted AS (
+  SELECT source_file, end_us, url, count(*) AS n FROM spread
+  WHERE high IS NULL OR end_us > epoch_us(high) - 10000000 GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, end_us ORDER BY n DESC, url) AS rk FROM counted
+),
+firsts AS (
+  SELECT DISTINCT source_file, epoch_us(event_time) AS us,
+         min(line_id) OVER (PARTITION BY source_file ORDER BY event_time DESC) AS line_id
+  FROM parsed_log
+)
+SELECT r.source_file, make_timestamp(end_us) AS window_end, CAST(rk AS INTEGER) AS rank, url, n AS view_count,
+       f.line_id AS report_line_id
+FROM (SELECT *, end_us + 20000000 AS due FROM ranked WHERE rk <= {TOP_N}) r
+  ASOF LEFT JOIN firsts f ON r.source_file = f.source_file AND r.due <= f.us
+"""
+
 _PV = "SELECT * FROM parsed_feed WHERE behavior = 'pv'"
 _GET = "SELECT * FROM parsed_log WHERE method = 'GET'"
 

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userpulse.functions.timeutil import hour_start, utc_day
-from userpulse.operators import sequences
+from userpulse.operators import ingest, sequences
 from userpulse.operators.disorder import arrival_high_water
 from userpulse.plans import feeds
+from userpulse.sources.tables import read_table
 
 # Flush-timer delay of the burst detector, and the pair horizon of the consecutive detector.
 HORIZON_MICROS = 2_000_000
@@ -96,6 +97,39 @@ def login_fail_bursts_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Four numbers joined by dots, and nothing else.
+IPV4 = r"\A[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
+
+
+def subnet_bursts(logins: DataFrame, within_micros: int = HORIZON_MICROS) -> DataFrame:
+    """Bursts of ``MIN_FAILURES`` or more failures from one IPv4 /24 network, from clean login
+    events; see ``login_bursts_by_subnet``. Other addresses are left out."""
+    failures = logins.where((F.col("event_type") == FAIL) & F.col("ip").rlike(IPV4))
+    numbers = failures.withColumn("_n", F.split("ip", r"\.").cast("array<int>"))
+    located = numbers.where(F.array_max("_n") <= 255).withColumn(
+        "network", F.concat(F.array_join(F.slice("_n", 1, 3), "."), F.lit(".0/24")))
+    # Within a network the last number tells addresses apart, however they are written.
+    counts = [F.count_distinct(F.col("_n")[3]).alias("addresses"), F.count_distinct("user_id").alias("users")]
+    return sequences.bursts(
+        located, ["network"], "event_time", "login_id", within_micros, MIN_FAILURES, ["ip", "user_id"], counts)
+
+
+def login_bursts_by_subnet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Burst alerts per /24 network of the gateway's client addresses: attacks spread over
+    neighbouring addresses, with the numbers of addresses and accounts in each."""
+    raw = read_table(spark, tables_dir, "gateway_logins", ["login_id", *ingest.LOGIN_COLUMNS])
+    return subnet_bursts(ingest.clean_logins(raw)).select(
+        F.col("first.login_id").alias("login_id"),
+        "network",
+        F.col("first.ip").alias("ip"),
+        F.col("first.user_id").alias("user_id"),
+        F.col("first.event_time").alias("event_time"),
+        "failures",
+        "addresses",
+        "users",
+    )
+
+
 def consecutive_login_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair of back-to-back failures of one user less than 2 s apart."""
     pairs = failure_pairs(feeds.logins(spark, tables_dir))
@@ -349,6 +383,30 @@ FROM clean_logins WHERE ip IS NOT NULL
 GROUP BY ip, date_trunc('hour', event_time)
 """
 
+LOGIN_BURSTS_BY_SUBNET_SQL = r"""
+WITH clean AS (
+  SELECT DISTINCT login_id, user_id, ip, make_timestamp(event_time * 1000000) AS event_time
+  FROM gateway_logins
+  WHERE event_type = 'fail' AND user_id IS NOT NULL AND event_time BETWEEN -9223372036854 AND 9223372036854
+    AND regexp_matches(ip, '\A[0-9]{1,3}(\.[0-9]{1,3}){3}\z')
+),
+numbers AS (SELECT *, [CAST(x AS INTEGER) FOR x IN string_split(ip, '.')] AS n FROM clean),
+located AS (
+  SELECT *, n[1] || '.' || n[2] || '.' || n[3] || '.0/24' AS network FROM numbers WHERE list_max(n) <= 255
+),
+flushed AS (
+  SELECT *, min(event_time) OVER (PARTITION BY network ORDER BY event_time
+                                  RANGE BETWEEN INTERVAL 2 SECOND PRECEDING AND CURRENT ROW) AS flush
+  FROM located
+),
+burst AS (
+  SELECT network, min({'t': event_time, 'id': login_id, 'ip': ip, 'u': user_id}) AS f, count(*) AS failures,
+         count(DISTINCT n[4]) AS addresses, count(DISTINCT user_id) AS users
+  FROM flushed GROUP BY network, flush HAVING count(*) >= 2
+)
+SELECT f.id AS login_id, network, f.ip AS ip, f.u AS user_id, f.t AS event_time, failures, addresses, users FROM burst
+"""
+
 LOGIN_TAKEOVER_SUSPECTS_SQL = _BURSTS_CTE.format(key="user_id") + """,
 ends AS (
   SELECT g.user_id, g.flush, g.login_id AS last_id, g.event_time AS last_time, b.login_id AS first_login_id, b.n AS failures

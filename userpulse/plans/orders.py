@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import MICROS_PER_SECOND, hour_start, whole_seconds_between
+from userpulse.functions.timeutil import MICROS_PER_SECOND, hour_start, utc_day, whole_seconds_between
 from userpulse.operators import sequences
 from userpulse.operators.disorder import arrival_high_water
 from userpulse.plans import feeds
@@ -21,6 +21,8 @@ from userpulse.session import work_dir
 # Payment deadline after a create.
 DEADLINE_MICROS = 15 * 60 * MICROS_PER_SECOND
 
+LATENCY_PERCENTILES = [50, 90, 95, 99]
+
 CREATE, PAY = "create", "pay"
 SUCCESS, TIMEOUT = "success", "timeout"
 
@@ -208,6 +210,21 @@ def order_outcomes_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def order_payment_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of creation: exact percentiles of the seconds from a create to its pay, over all
+    creates paid in time. Delays are whole seconds below the deadline, so Spark combines them into few
+    counted values before the shuffle."""
+    outcomes = order_payment_outcomes(spark, tables_dir).where(F.col("outcome") == SUCCESS)
+    delay = whole_seconds_between(F.col("create_time"), F.col("pay_time"))
+    daily = outcomes.groupBy(utc_day(F.col("create_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("successes"),
+        F.percentile(delay, [p / 100 for p in LATENCY_PERCENTILES]).alias("_p"),
+    )
+    return daily.select(
+        "day", "successes", *[F.col("_p")[i].alias(f"p{p}_seconds") for i, p in enumerate(LATENCY_PERCENTILES)]
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # The same results in plain SQL, written with whole-key window frames and NOT EXISTS.
 
@@ -297,6 +314,16 @@ SELECT date_trunc('hour', create_time) AS hour_start, count(*) AS creates,
 FROM outcomes GROUP BY 1
 """
 
+ORDER_PAYMENT_LATENCY_SQL = _OUTCOMES_CTE + """,
+delays AS (
+  SELECT CAST(create_time AS DATE) AS day, CAST(epoch(pay_time) - epoch(create_time) AS DOUBLE) AS s
+  FROM outcomes WHERE outcome = 'success'
+)
+SELECT day, count(*) AS successes, quantile_cont(s, 0.5) AS p50_seconds, quantile_cont(s, 0.9) AS p90_seconds,
+       quantile_cont(s, 0.95) AS p95_seconds, quantile_cont(s, 0.99) AS p99_seconds
+FROM delays GROUP BY day
+"""
+
 ORDER_OUTCOMES_AS_ARRIVED_SQL = _OUTCOMES_CTE.replace(
     "cp AS (SELECT * FROM clean_orders WHERE event_type IN ('create', 'pay')),",
     """marked AS (
