@@ -211,6 +211,8 @@ def confirmed(groups: DataFrame, texts: DataFrame) -> DataFrame:
     if large.isEmpty():
         return links
     reached = components(links).withColumnRenamed("component", "part")
+    # The same components, with every member tied to its first: no path is left to shorten later.
+    links = reached.where("id != part").select(F.col("id").alias("a"), F.col("part").alias("b"))
     parts = saved(large.join(reached, "id", "left").withColumn("part", F.coalesce("part", "id")), "parts")
     counts = parts.groupBy("component", "part").count()
     main = counts.groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
