@@ -143,6 +143,16 @@ def test_near_duplicates_in_large_groups(spark, monkeypatch):
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in found.items()} == plain_groups(texts)
 
 
+def test_pairs_are_found_among_many_documents_with_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "NODE_DOCUMENTS", 20)
+    texts = []
+    for i in range(150):
+        own = " ".join(f"d{i}w{j}" for j in range(84)).split()
+        texts += [" ".join([PROSE[7], *own[:50]]), " ".join([PROSE[7], *own])]
+    found = by_key(neardup.near_duplicates(rows_of(spark, texts)))
+    assert {i: r["component_id"] for i, r in found.items()} == {i: i - i % 2 for i in range(300)}
+
+
 @pytest.mark.parametrize("common", [1, 2000])
 def test_repeated_passages_equal_a_set_of_windows(docs, none, monkeypatch, common):
     monkeypatch.setattr(substrings, "COMMON_ANCHOR", common)

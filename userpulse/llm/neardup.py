@@ -28,8 +28,8 @@ TREES = 12
 SIGNATURE = 128
 # Signatures estimate a similarity to within 0.04; pairs below this estimate are not alike.
 MIN_ESTIMATE = 0.6
-# Nodes of up to this many documents are compared exhaustively.
-NODE_DOCUMENTS = 100
+# Nodes of up to this many documents are compared exhaustively, in about 0.1 s each.
+NODE_DOCUMENTS = 1000
 # A larger node in which this share of members is like one of them is a single group.
 DENSE_SHARE = 0.9
 # Full sets are compared in blocks of about this many documents.
@@ -109,7 +109,7 @@ def _compare_nodes(batches):
             table = np.frombuffer(b"".join(signatures), "<u2").reshape(len(ids), SIGNATURE)
 
             def alike(i, others, table=table):
-                return (table[others] == table[i]).mean(axis=1) >= MIN_ESTIMATE
+                return np.count_nonzero(table[others] == table[i], axis=1) >= MIN_ESTIMATE * SIGNATURE
 
             for i, root in enumerate(_linked(alike, len(ids))):
                 if root != i:
@@ -131,7 +131,9 @@ def outlined(sketches: DataFrame) -> DataFrame:
     ``sketches`` is a stored table with one row per distinct set. A node that is too large for
     exhaustive comparison ties the members that are like one of them to it. If those are nearly all,
     the rest is tied to it as well, to be judged on full sets, and the node is done: even a third of
-    all documents need not be told apart further. Otherwise it branches by two more minwise values.
+    all documents need not be told apart further. Otherwise every member goes on to two children, each
+    by two more minwise values, so that a similar pair stays together in one child on average,
+    however deep the tree.
     """
     signatures = sketches.select("id", "signature")
     nodes = sketches.select("id", F.posexplode("tokens")).select("id", F.xxhash64("pos", "col").alias("node"))
@@ -155,10 +157,11 @@ def outlined(sketches: DataFrame) -> DataFrame:
         links.append(large.where("(near or dense) and id != pivot").select(
             F.col("id").alias("a"), F.col("pivot").alias("b")))
         level += 1
-        # Every node picks its own two coordinates.
-        picks = [F.pmod(F.xxhash64("node", F.lit(2 * level + i)), F.lit(SIGNATURE)).cast("int") for i in (0, 1)]
+        # Every node picks its own coordinates.
+        picks = [F.pmod(F.xxhash64("node", F.lit(4 * level + i)), F.lit(SIGNATURE)).cast("int") for i in range(4)]
         values = [F.substring("signature", 2 * pick + 1, F.lit(2)) for pick in picks]
-        nodes = large.where("not dense").select("id", F.xxhash64("node", *picks, *values).alias("node"))
+        children = F.array(*(F.xxhash64("node", *picks[i : i + 2], *values[i : i + 2]) for i in (0, 2)))
+        nodes = large.where("not dense").select("id", F.explode(children).alias("node"))
     found = links[0]
     for more in links[1:]:
         found = found.unionByName(more)
