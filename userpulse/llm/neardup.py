@@ -36,6 +36,8 @@ DENSE_SHARE = 0.9
 BLOCK_DOCUMENTS = 256
 # Documents of a large group that all its blocks have in common.
 PIVOTS = 32
+# Members of groups are marked in so many bits (8 MB), so that other texts need not be shuffled.
+FILTER_BITS = 1 << 26
 
 _FACTORS = mixed(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -189,6 +191,16 @@ def _confirm(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[tied], "b": ids[root[tied]]})
 
 
+def _among(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``texts`` without most of the rows whose id isn't among ``members``; no member is lost."""
+    spot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    part, position = F.floor(spot / 32768), spot % 32768
+    marks = members.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10)
+    marked = F.getbit(byte.cast("int"), (position % 8).cast("int")) == 1
+    return texts.withColumn("part", part).join(F.broadcast(marks), "part").where(marked).select(texts.columns)
+
+
 def _links_in_blocks(dealt: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed links among members (id, component, block) that share a block."""
     return saved(dealt.join(texts, "id").groupBy("component", "block").applyInArrow(_confirm, "a long, b long"),
@@ -210,6 +222,7 @@ def confirmed(groups: DataFrame, texts: DataFrame) -> DataFrame:
     pivots = large.withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= PIVOTS).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     columns = ["id", "component", "block"]
+    texts = _among(texts, members)
     links = _links_in_blocks(members.select(columns).unionByName(pivots.select(columns)).distinct(), texts)
     if large.isEmpty():
         return links
