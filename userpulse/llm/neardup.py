@@ -23,7 +23,8 @@ from userpulse.session import ship_package
 SHINGLE_WORDS = 5
 # Linked from this share of common shingles on, in percent.
 MIN_SIMILARITY = 75
-# A pair at the least similarity misses all of so many trees once in 10 million.
+# A pair at the least similarity misses all of so many trees once in 10 million, where it meets in
+# small nodes; more often where most of both texts is a passage that very many documents share.
 TREES = 12
 SIGNATURE = 128
 # Signatures estimate a similarity to within 0.04; pairs below this estimate are not alike.
