@@ -11,9 +11,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _final_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+def _executed_plan(df) -> str:
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    return plan.split("== Initial Plan ==")[0]
 
 
 BATCH_JOBS = [
@@ -50,10 +52,8 @@ def test_leaderboard_dedupe_is_a_hash_aggregate_on_filtered_rows(spark):
 
 
 def test_keyed_scan_shuffles_events_once(spark):
-    plan = _final_plan(logins.consecutive_login_failures(spark, tables_dir("sf0.01")))
-    # One exchange for the deduplication, one for the chunked scan, and small ones for the key
-    # counts, per-chunk summaries and the carry. The heavy-key list is broadcast, so the events
-    # are never shuffled for a join.
-    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
-    assert "BroadcastHashJoin" in plan
-    assert plan.count("hashpartitioning(user_id") >= 1
+    plan = _executed_plan(logins.consecutive_login_failures(spark, tables_dir("sf0.1")))
+    # Without heavy keys: one scan, one exchange for the deduplication, one for the keyed scan.
+    assert "Join" not in plan
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
