@@ -220,6 +220,20 @@ def test_secrets_by_pattern_and_learned_format(spark, none):
     assert secrets.redacted(none).count() == 0
 
 
+def test_rare_formats_are_learned_among_many_others(spark, monkeypatch):
+    # Invented credentials: one in many copies, many of one format, few of another.
+    monkeypatch.setattr(secrets, "MAX_EXAMPLES", 20)
+
+    def value(i, size):
+        return hashlib.sha256(str(i).encode()).hexdigest()[:size]
+
+    texts = [f"password={value('copied', 40)}"] * 300 + [f"password={value(i, 40)}" for i in range(2000)]
+    texts += [f"token={value(i, 20).upper()}" for i in range(20)] + [f"call {value('bare', 20).upper()} now"]
+    docs = rows_of(spark, texts)
+    found = by_key(secrets.with_secrets(docs, secrets.learn_formats(docs)))[len(texts) - 1]["secrets"]
+    assert [(s["kind"], s["start"], s["end"]) for s in found] == [("format", 5, 25)]
+
+
 def test_fingerprints_tell_the_exact_difference(docs):
     found = fingerprints.with_next_text(docs).collect()
     following = {r["doc_id"]: r["next_text"] for r in found}

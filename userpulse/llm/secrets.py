@@ -14,7 +14,7 @@ from collections import defaultdict, deque
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userpulse.llm.common import documents
@@ -36,9 +36,11 @@ _SPAN_TYPE = pa.list_(pa.struct([
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _LETTER_AND_DIGIT = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
 
-# The formats are learned from at most this many values of all kinds together, those with the
-# smallest hashes, of up to EXAMPLE_CHARS characters each.
-MAX_EXAMPLES = 3000
+# Examples of a kind are told apart by which of these they hold and by the power of two below their
+# length. Each such group has a format of its own, so that common ones don't crowd out rare ones.
+_ALPHABETS = ["[0-9]", "[a-z]", "[g-z]", "[A-Z]", "[G-Z]", "[.]", "[+/_=-]"]
+# A format is learned from at most this many distinct values, those with the smallest hashes.
+MAX_EXAMPLES = 1000
 EXAMPLE_CHARS = 128
 # The share of its own examples that an automaton may find too unlikely.
 REJECTED_SHARE = 0.02
@@ -154,7 +156,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def format_spans(text: str, taken: list[tuple[str, int, int, str]],
-                 models: dict[str, Automaton]) -> list[tuple[str, int, int, str]]:
+                 models: dict[tuple[str, str], Automaton]) -> list[tuple[str, int, int, str]]:
     """Strings outside the ``taken`` spans that match a learned format."""
     found = []
     for match in _CANDIDATE.finditer(text):
@@ -166,7 +168,7 @@ def format_spans(text: str, taken: list[tuple[str, int, int, str]],
     return found
 
 
-def _spans(spark: SparkSession, text: Column, models: dict[str, Automaton]) -> Column:
+def _spans(spark: SparkSession, text: Column, models: dict[tuple[str, str], Automaton]) -> Column:
     ship_package(spark)
 
     @F.arrow_udf(SPANS)
@@ -183,18 +185,23 @@ def _spans(spark: SparkSession, text: Column, models: dict[str, Automaton]) -> C
     return scan(text)
 
 
-def learn_formats(df: DataFrame, text: str = "text") -> dict[str, Automaton]:
-    """One automaton per pattern that has examples in ``df``; every text is searched for them."""
+def learn_formats(df: DataFrame, text: str = "text") -> dict[tuple[str, str], Automaton]:
+    """One automaton per kind and group of examples in ``df``; every text is searched for them."""
     found = df.select(F.explode(_spans(df.sparkSession, F.col(text), {})).alias("x")).select("x.*")
-    rows = found.where(F.length("value") <= EXAMPLE_CHARS).select("kind", "value") \
-        .orderBy(F.xxhash64("value"), "value", "kind").limit(MAX_EXAMPLES).collect()
-    examples = defaultdict(set)
+    value = F.col("value")
+    group = F.concat_ws(" ", *(value.rlike(x).cast("int") for x in _ALPHABETS), F.floor(F.log2(F.length(value))))
+    # Spark applies the limit in every task before it brings a group together.
+    order = Window.partitionBy("kind", "group").orderBy(F.xxhash64("value"), "value")
+    rows = found.where(F.length("value") <= EXAMPLE_CHARS).select("kind", "value").distinct() \
+        .withColumn("group", group).withColumn("place", F.row_number().over(order)) \
+        .where(F.col("place") <= MAX_EXAMPLES).select("kind", "group", "value").collect()
+    examples = defaultdict(list)
     for row in rows:
-        examples[row["kind"]].add(row["value"])
-    return {kind: learn_format(sorted(values)) for kind, values in sorted(examples.items())}
+        examples[row["kind"], row["group"]].append(row["value"])
+    return {key: learn_format(sorted(values)) for key, values in sorted(examples.items())}
 
 
-def with_secrets(df: DataFrame, models: dict[str, Automaton], text: str = "text") -> DataFrame:
+def with_secrets(df: DataFrame, models: dict[tuple[str, str], Automaton], text: str = "text") -> DataFrame:
     """``df`` with ``secrets``: kind, start, end (code points, end exclusive) and value of each
     credential in the whole text, by start. Null and empty texts have none."""
     return df.withColumn("secrets", _spans(df.sparkSession, F.col(text), models))
