@@ -234,6 +234,24 @@ def test_rare_formats_are_learned_among_many_others(spark, monkeypatch):
     assert [(s["kind"], s["start"], s["end"]) for s in found] == [("format", 5, 25)]
 
 
+@pytest.mark.parametrize("sizes", [(12,), (20, 60, 43), (300,), (36, 400, 342)])
+def test_unannounced_credentials_of_any_length_are_masked_whole(spark, sizes):
+    # Invented credentials: short keys, long ones, and tokens of three parts with dots.
+    def value(name):
+        digits = "".join(hashlib.sha512(f"{name} {i}".encode()).hexdigest() for i in range(8))
+        letters = "".join(chr(97 + int(digits[i : i + 2], 16) % 26) if digits[i] > "4" else digits[i]
+                          for i in range(0, len(digits), 2))
+        ends = np.cumsum(sizes) % 500
+        return ".".join((letters * 2)[end : end + size] for end, size in zip(ends, sizes, strict=True))
+
+    texts = [f"the token={value(i)} works" for i in range(200)]
+    bare = [value(f"bare {i}") for i in range(20)]
+    texts += [f"call {x} now, or id={x}. Not on 20240131, nor internationalization/getElementById." for x in bare]
+    masked = by_key(secrets.redacted(rows_of(spark, texts)))
+    whole = "call [secret] now, or id=[secret]. Not on 20240131, nor internationalization/getElementById."
+    assert sum(masked[200 + i]["text"] == whole for i in range(20)) >= 18
+
+
 def test_fingerprints_tell_the_exact_difference(docs):
     found = fingerprints.with_next_text(docs).collect()
     following = {r["doc_id"]: r["next_text"] for r in found}

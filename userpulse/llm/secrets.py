@@ -3,7 +3,8 @@
 Three patterns find credentials that announce themselves. Their values, labelled by pattern, are
 examples from which the format of each kind is learned: a prefix tree of the examples, whose
 statistically compatible states are merged into a probabilistic automaton. Any other string of a
-text that such an automaton finds as likely as its own examples is reported too.
+text that such an automaton finds as likely as its own examples is reported too, unless it consists
+of plain words and numbers.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from userpulse.llm.common import documents
 from userpulse.session import ship_package
 
+# The least length of an assigned value, and of any string that is held against the formats.
+LEAST_CHARS = 8
 # Kind, pattern, the group that holds the value, and the value's least length.
 PATTERNS = [
     ("assign", re.compile(
         r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        re.I | re.A), 2, 8),
+        re.I | re.A), 2, LEAST_CHARS),
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 ]
@@ -32,15 +35,22 @@ KINDS = ["assign", "access", "hex", "format"]
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 _SPAN_TYPE = pa.list_(pa.struct([
     ("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
-# Strings that could be credentials: unbroken, with letters and digits.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_LETTER_AND_DIGIT = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+# Strings that could be credentials: all that an assigned value can be.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % LEAST_CHARS)
+# Where a string as a whole has no learned format, its parts may: without the dots around it, after
+# a name and "=", and between dots.
+_PARTS = [re.compile(r"[^.](?:.*[^.])?"), re.compile(r"[^=]+=*"), re.compile(r"[^.]+")]
+# Words, also joined as in camelCase, and numbers, with signs between them. No format of character
+# classes tells a credential that looks like this from ordinary text.
+_WORD = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*|[A-Z]+|[0-9]+)"
+_ORDINARY = re.compile(rf"{_WORD}?(?:[+/_.=-]{_WORD}?)*")
 
 # Examples of a kind are told apart by which of these they hold and by the power of two below their
 # length. Each such group has a format of its own, so that common ones don't crowd out rare ones.
 _ALPHABETS = ["[0-9]", "[a-z]", "[g-z]", "[A-Z]", "[G-Z]", "[.]", "[+/_=-]"]
 # A format is learned from at most this many distinct values, those with the smallest hashes.
 MAX_EXAMPLES = 1000
+# Of longer values, examples or not, the format is that of the first and last half as many characters.
 EXAMPLE_CHARS = 128
 # The share of its own examples that an automaton may find too unlikely.
 REJECTED_SHARE = 0.02
@@ -159,12 +169,18 @@ def format_spans(text: str, taken: list[tuple[str, int, int, str]],
                  models: dict[tuple[str, str], Automaton]) -> list[tuple[str, int, int, str]]:
     """Strings outside the ``taken`` spans that match a learned format."""
     found = []
-    for match in _CANDIDATE.finditer(text):
-        value, start, end = match[0], match.start(), match.end()
-        if not _LETTER_AND_DIGIT.search(value) or any(s < end and start < e for _, s, e, _ in taken):
+    waiting = [(match.start(), match[0], 0) for match in _CANDIDATE.finditer(text)]
+    while waiting:
+        start, value, level = waiting.pop()
+        if len(value) < LEAST_CHARS or _ORDINARY.fullmatch(value):
             continue
-        if any(model.likelihood(value) >= model.threshold for model in models.values()):
+        end = start + len(value)
+        short = value if len(value) <= EXAMPLE_CHARS else value[:EXAMPLE_CHARS // 2] + value[-EXAMPLE_CHARS // 2:]
+        if any(model.likelihood(short) >= model.threshold for model in models.values()) \
+                and not any(s < end and start < e for _, s, e, _ in taken):
             found.append(("format", start, end, value))
+        elif level < len(_PARTS):
+            waiting.extend((start + x.start(), x[0], level + 1) for x in _PARTS[level].finditer(value))
     return found
 
 
@@ -192,7 +208,10 @@ def learn_formats(df: DataFrame, text: str = "text") -> dict[tuple[str, str], Au
     group = F.concat_ws(" ", *(value.rlike(x).cast("int") for x in _ALPHABETS), F.floor(F.log2(F.length(value))))
     # Spark applies the limit in every task before it brings a group together.
     order = Window.partitionBy("kind", "group").orderBy(F.xxhash64("value"), "value")
-    rows = found.where(F.length("value") <= EXAMPLE_CHARS).select("kind", "value").distinct() \
+    half = EXAMPLE_CHARS // 2
+    short = F.when(F.length(value) <= EXAMPLE_CHARS, value).otherwise(
+        F.concat(F.left(value, F.lit(half)), F.right(value, F.lit(half))))
+    rows = found.select("kind", short.alias("value")).distinct() \
         .withColumn("group", group).withColumn("place", F.row_number().over(order)) \
         .where(F.col("place") <= MAX_EXAMPLES).select("kind", "group", "value").collect()
     examples = defaultdict(list)
