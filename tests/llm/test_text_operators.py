@@ -293,3 +293,11 @@ def test_main_text_leaves_out_all_furniture():
     assert extraction.main_text(page) == "Title & more One bold line. Two lines. Three."
     assert extraction.main_text("") == "" and extraction.main_text("just text") == "just text"
     assert extraction.main_text("<p>a" * 3000) == " ".join("a" * 3000)
+
+
+@pytest.mark.parametrize(("attributes", "shown"), [
+    ('style="overflow: hidden"', True), ("class='clearfix hidden-print'", True), ('title="a hidden gem"', True),
+    ("hidden", False), ('class="a" HIDDEN=""', False), ('style="color: red; display : none"', False)])
+def test_main_text_leaves_out_hidden_elements_only(attributes, shown):
+    page = f"<div {attributes}><article><p>The whole story.</p></article></div><p>More.</p>"
+    assert ("The whole story." in extraction.main_text(page)) == shown

@@ -26,7 +26,9 @@ _TOKEN = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""\shidden\b|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_HIDDEN = re.compile(r"hidden|display\s*:\s*none", re.I)
+_DISPLAY = re.compile(r"\bdisplay\s*:\s*([a-z]+)")
 _NAME_WORD = re.compile(r"[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,6 +50,13 @@ FURNITURE, ARTICLE, HEADING, PARAGRAPH, LINKS = 8.0, 3.0, 1.0, 0.5, 3.0
 NEXT_BLOCK, SAME_PARENT, SAME_SECTION = 0.2, 0.4, 0.2
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether there is an attribute ``hidden``, or a style that shows nothing."""
+    return _HIDDEN.search(attributes) is not None and any(
+        name.lower() == "hidden" or name.lower() == "style" and "none" in _DISPLAY.findall(value.lower())
+        for name, value in _ATTRIBUTE.findall(attributes))
+
+
 def _element_evidence(tag: str, attributes: str, inside_article: bool) -> float:
     """What an element says about all text below it: above 0 for content."""
     if tag in PAGE_FURNITURE or tag == "header" and not inside_article:
@@ -56,7 +65,7 @@ def _element_evidence(tag: str, attributes: str, inside_article: bool) -> float:
         names = " ".join(_NAMES.findall(attributes)).lower()
         if names and not FURNITURE_NAMES.isdisjoint(_NAME_WORD.findall(names)):
             return -FURNITURE
-        if _HIDDEN.search(attributes):
+        if _is_hidden(attributes):
             return -FURNITURE
     return ARTICLE if tag in ("article", "main") else 0.0
 
