@@ -301,3 +301,8 @@ def test_main_text_leaves_out_all_furniture():
 def test_main_text_leaves_out_hidden_elements_only(attributes, shown):
     page = f"<div {attributes}><article><p>The whole story.</p></article></div><p>More.</p>"
     assert ("The whole story." in extraction.main_text(page)) == shown
+
+
+def test_main_text_goes_on_after_a_self_closed_icon():
+    page = '<p>one</p><svg class="i"/><p>two</p><svg><path d="M0"/><text>drawn</text></svg><p>three</p>'
+    assert extraction.main_text(page) == "one two three"

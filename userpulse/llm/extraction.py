@@ -20,6 +20,7 @@ from userpulse.session import ship_package
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
+    r"|<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>",
