@@ -132,6 +132,13 @@ def test_near_duplicates_equal_all_pairs(docs, none):
     assert neardup.near_duplicates(none).count() == 0
 
 
+def test_a_similar_pair_is_found_where_signatures_differ_much(spark):
+    # The texts share 6 of 8 shingles, but only 58 % of their signatures.
+    words = [f"v1383-{i}" for i in range(12)]
+    found = by_key(neardup.near_duplicates(rows_of(spark, [" ".join(words), " ".join(words[:10]), "another text"])))
+    assert {i: r["component_id"] for i, r in found.items()} == {0: 0, 1: 0, 2: 2}
+
+
 def test_near_duplicates_in_large_groups(spark, monkeypatch):
     monkeypatch.setattr(neardup, "NODE_DOCUMENTS", 5)
     monkeypatch.setattr(neardup, "BLOCK_DOCUMENTS", 8)

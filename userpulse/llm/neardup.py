@@ -27,8 +27,9 @@ MIN_SIMILARITY = 75
 # small nodes; more often where most of both texts is a passage that very many documents share.
 TREES = 12
 SIGNATURE = 128
-# Signatures estimate a similarity to within 0.04; pairs below this estimate are not alike.
-MIN_ESTIMATE = 0.6
+# Signatures estimate a similarity with a standard error of 0.04. All trees share them, so that a pair
+# estimated below this is lost: at the least similarity 3 in 10 billion. Full sets judge the others.
+MIN_ESTIMATE = 0.5
 # Nodes of up to this many documents are compared exhaustively, in about 0.1 s each.
 NODE_DOCUMENTS = 1000
 # A larger node in which this share of members is like one of them is a single group.
