@@ -73,6 +73,11 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(full), kept[offsets]
 
 
+def joined(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Texts of the words between bounds, joined by single spaces."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), " ")
+
+
 def hashed(words: pa.Array) -> np.ndarray:
     """64-bit hashes of ``words``; each distinct word is hashed once."""
     coded = words.dictionary_encode()
