@@ -17,6 +17,9 @@ def test_transducer_gives_back_all_counts():
         assert dict(automaton.items()) == counts and list(automaton.items()) == sorted(counts.items())
         assert all(automaton.count(words) == count for words, count in counts.items())
         assert automaton.count(("0", "no")) == 0
+    more = {("a", "b"): 3, ("a",): 1, ("0",): 4}
+    united = CountTransducer.union([automaton, CountTransducer(sorted(more.items()))])
+    assert dict(united.items()) == dict(Counter(counts) + Counter(more))
     # Equal continuations are kept once.
     same = CountTransducer([((a, b), 7) for a in "abcdef" for b in "xyz"])
     assert len(same.states) == 3

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 
 class CountTransducer:
@@ -58,6 +60,12 @@ class CountTransducer:
         finish(0)
         self._arcs: dict[int, dict[str, tuple[int, int]]] = {}
 
+    @classmethod
+    def union(cls, parts: Iterable[CountTransducer]) -> CountTransducer:
+        """All sequences of several transducers, with the sums of their counts."""
+        merged = groupby(heapq.merge(*(part.items() for part in parts)), key=lambda item: item[0])
+        return cls((words, sum(count for _, count in same)) for words, same in merged)
+
     def count(self, words: Iterable[str]) -> int:
         """The count of a sequence, 0 if it has none."""
         state, total = len(self.states) - 1, 0

@@ -15,7 +15,7 @@ from userpulse.session import work_dir
 
 # Texts are handled in slices of about this many characters, so that the arrays made from a
 # batch stay small next to a task's memory. Slices change no result.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

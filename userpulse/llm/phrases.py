@@ -1,9 +1,10 @@
 """Phrases whose words occur together much more often than by chance.
 
-Phrases are counted by length. Each task counts those of its texts; the counts, sorted by phrase, are summed
-where they meet and go straight into count transducers, one for each range of phrase prefixes. A phrase
-can only be frequent if all phrases inside it are, so longer ones are left out early where a filter of
-fixed size shows that they can't be. To score a phrase, its parts are looked up in the transducers.
+Phrases are counted by length. Each task counts those of its texts; the sums of all tasks, sorted by phrase,
+are built into count transducers, one for each range of phrase prefixes, and those of all lengths are
+united. A phrase can only be frequent if all phrases inside it are, so longer ones are left out early where
+a filter of fixed size shows that they can't be. To score a phrase, its parts are looked up in the
+transducers of their ranges.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ RANGE_BYTES = 16_000_000
 # So many look-ups at most are done in one task with one transducer.
 LOOKUPS = 200_000
 
+AUTOMATA = "range long, transducer binary"
 _BREAKS = r"[.,;:!?\n\x0b\x0c\r]+"
 
 
@@ -106,49 +108,23 @@ def _path(key: str) -> tuple[str, ...]:
     return (language, *phrase.split(" ")) if phrase else (language,)
 
 
-def transducers(counts: DataFrame, n_ranges: int, least: int) -> DataFrame:
-    """(range, transducer) with the phrases that ``counts`` (key, count) name ``least`` times or more.
+def _build(table: pa.Table) -> pa.Table:
+    """The transducer of one range's phrases."""
+    counts = sorted(zip(map(_path, table["key"].to_pylist()), table["count"].to_pylist(), strict=True))
+    return pa.table({"range": table["range"][:1], "transducer": [pickle.dumps(CountTransducer(counts))]})
 
-    Rows are sorted by range and phrase and summed as they pass, so that a task holds the frequent phrases
-    of one range only.
-    """
-    def build(batches):
-        keys, sums, number, frequent = pa.array([], pa.string()), np.empty(0, np.int64), None, []
 
-        def row():
-            data = pickle.dumps(CountTransducer(sorted(frequent)))
-            return pa.RecordBatch.from_pydict({"range": [number], "transducer": [data]})
+def _unite(table: pa.Table) -> pa.Table:
+    parts = [pickle.loads(data) for data in table["transducer"].to_pylist()]
+    return pa.table({"range": table["range"][:1], "transducer": [pickle.dumps(CountTransducer.union(parts))]})
 
-        def settled(keys, sums):
-            full = np.flatnonzero(sums >= least)
-            return list(zip(map(_path, keys.take(pa.array(full)).to_pylist()), sums[full].tolist(), strict=True))
 
-        for batch in batches:
-            ranges = batch.column(0).to_numpy()
-            cuts = np.flatnonzero(np.diff(ranges)) + 1
-            for start, end in zip([0, *cuts], [*cuts, len(ranges)], strict=True):
-                if start == end:
-                    continue
-                if ranges[start] != number:
-                    frequent += settled(keys, sums)
-                    if frequent:
-                        yield row()
-                    keys, sums, number, frequent = keys[:0], sums[:0], int(ranges[start]), []
-                new = pa.concat_arrays([keys, batch.column(1).slice(start, end - start)])
-                more = np.concatenate([sums, batch.column(2).to_numpy()[start:end]])
-                firsts = np.flatnonzero(np.concatenate(
-                    ([True], pc.not_equal(new[1:], new[:-1]).to_numpy(zero_copy_only=False))))
-                new, more = new.take(pa.array(firsts)), np.add.reduceat(more, firsts)
-                frequent += settled(new[:-1], more[:-1])
-                # The next batch may go on with the last phrase.
-                keys, sums = new[-1:], more[-1:]
-        frequent += settled(keys, sums)
-        if frequent:
-            yield row()
-
-    ranged = counts.select(_range(F.col("key"), n_ranges).alias("range"), "key", "count")
-    return ranged.repartition("range").sortWithinPartitions("range", "key").mapInArrow(
-        build, "range long, transducer binary")
+def transducers(counts: DataFrame, n_ranges: int, least: int) -> DataFrame:
+    """(range, transducer) with the phrases that ``counts`` (key, count) name ``least`` times or more.
+
+    Counts are summed before and after the shuffle, so that a transducer gets each phrase once."""
+    frequent = counts.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    return frequent.withColumn("range", _range(F.col("key"), n_ranges)).groupBy("range").applyInArrow(_build, AUTOMATA)
 
 
 def _listed(batches):
@@ -179,8 +155,8 @@ def _marks(phrases: DataFrame, length: int) -> np.ndarray:
 
 
 def _look_up(requests: pa.Table, automaton: pa.Table) -> pa.Table:
-    found = [pickle.loads(x) for x in automaton["transducer"].to_pylist()]
-    counts = [sum(x.count(path) for x in found) for path in map(_path, requests["part"].to_pylist())]
+    found = pickle.loads(automaton["transducer"][0].as_py())
+    counts = list(map(found.count, map(_path, requests["part"].to_pylist())))
     return requests.select(["key", "a", "cut", "side", "part"]).append_column("f", pa.array(counts, pa.int64()))
 
 
@@ -227,6 +203,7 @@ def collocations(df: DataFrame, text: str = "text", language: str = "lang", leas
     automata = parts[0]
     for part in parts[1:]:
         automata = automata.unionByName(part)
+    automata = saved(automata.groupBy("range").applyInArrow(_unite, AUTOMATA), "transducers")
     phrases = saved(automata.mapInArrow(_listed, "lang string, phrase string, count long"), "phrases")
     candidates = phrases.withColumn("n_words", F.size(F.split("phrase", " "))).where("n_words > 1")
     counts = saved(_part_counts(candidates, automata, n_ranges), "parts")
