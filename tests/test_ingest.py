@@ -21,7 +21,10 @@ FEED_LINES = [
     None,                                 # null value
     "8,16,99999999999,pv,1511658006",     # category out of the 32-bit range
     "9,17,100,pv​,1511658007",       # zero-width space kept in the behaviour
-    "1,2,3,pv,",                          # empty time field
+    "1,2,3,pv,",                          # empty fields at the end don't count
+    "1,2,3,pv, ",                         # a blank one does
+    "1,,,,,",                             # one field
+    "1,2,3,pv,,x",                        # an empty time before another field
 ]
 
 
@@ -38,7 +41,8 @@ def test_behavior_parse_and_quarantine_partition_the_feed(spark):
 
     assert sorted(good) == [0, 1, 2, 3, 4, 11, 100]
     assert bad == {5: "bad_integer", 6: "bad_integer", 7: "too_few_fields", 8: "too_few_fields",
-                   9: "null_value", 10: "bad_integer", 12: "bad_integer"}
+                   9: "null_value", 10: "bad_integer", 12: "too_few_fields", 13: "bad_integer",
+                   14: "too_few_fields", 15: "bad_integer"}
     assert good[2].user_id == 2 and good[2].behavior == " pv"
     assert good[3].behavior == "PV"
     assert good[11].behavior == "pv​"

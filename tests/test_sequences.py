@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, tables_dir
-from tables import write_tables
+from tables import feed_rows, write_tables
 from userpulse.operators import sequences
-from userpulse.plans import feeds, logins, orders
+from userpulse.plans import customers, feeds, logins, orders, quality
 
 T = 2_000_000
 BASE = 1_558_430_800
@@ -272,3 +272,37 @@ def test_order_outcomes_written_replaces_earlier_runs(spark, tmp_path):
     assert first == second
     written = spark.read.parquet(str(tmp_path / "success")).unionByName(spark.read.parquet(str(tmp_path / "timeout")))
     assert_same_rows(written, orders.ORDER_PAYMENT_OUTCOMES_SQL, folder)
+
+
+def test_a_far_outlier_leaves_the_ranges_of_a_heavy_key_even(spark):
+    times = [10 * i for i in range(4000)] + [9_000_000_000_000_000_000, -9_000_000_000_000_000_000]
+    rows = spark.createDataFrame([(1, t) for t in times] + [(2, 5)], "k long, t long")
+    chunked = sequences._chunked(rows, ["k"], "t", 500)
+    sizes = {(r["k"], r["_chunk"]): r["count"] for r in chunked.groupBy("k", "_chunk").count().collect()}
+    assert sizes.pop((2, 0)) == 1 and sum(sizes.values()) == len(times)
+    assert len(sizes) >= 8 and max(sizes.values()) < 700
+    ordered = [r["_chunk"] for r in chunked.where("k = 1").orderBy("t").collect()]
+    assert ordered == sorted(ordered)
+
+
+def test_events_that_lie_very_far_apart_stop_no_job(spark):
+    # The first and the last second that a timestamp can hold.
+    first, last = -9_223_372_036_854, 9_223_372_036_854
+    folder = write_tables(
+        spark,
+        order_events=[(1, 7, "create", first), (2, 7, "pay", last), (3, 8, "create", last), (4, 8, "pay", last)],
+        login_events=[(1, 5, "1.2.3.4", "fail", first), (2, 5, "1.2.3.4", "fail", first + 1),
+                      (3, 5, "1.2.3.4", "fail", last - 1), (4, 5, "1.2.3.4", "fail", last)],
+        behavior_feed=feed_rows([f"1,2,3,pv,{last}", f"1,2,3,pv,{first}"]),
+    )
+    outcomes = orders.order_payment_outcomes(spark, folder).select("create_event_id", "outcome").collect()
+    assert sorted(map(tuple, outcomes)) == [(1, "timeout"), (3, "success")]
+    late = orders.timed_out_then_paid(spark, folder).select("delay_seconds").collect()
+    assert [r[0] for r in late] == [last - first]
+    pairs = logins.consecutive_login_failures(spark, folder).select("first_login_id", "next_login_id").collect()
+    assert sorted(map(tuple, pairs)) == [(1, 2), (3, 4)]
+    bursts = logins.login_fail_burst_groups(spark, folder).select("first_login_id", "failures").collect()
+    assert sorted(map(tuple, bursts)) == [(1, 2), (3, 2)]
+    assert customers.user_sessions(spark, folder).count() == 2
+    behind = quality.late_behavior_messages(spark, folder).select("lag_seconds").collect()
+    assert [r[0] for r in behind] == [last - first]

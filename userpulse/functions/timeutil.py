@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MAX_MICROS = 9_223_372_036_854_775_807
 
 
 def micros(ts: Column) -> Column:
@@ -20,15 +21,25 @@ def micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """``end`` less ``start``, both in microseconds; distances beyond 64 bits become the largest or
+    smallest number, so that they still compare like all others."""
+    gap = F.try_subtract(end, start)
+    return F.when(end >= start, F.coalesce(gap, F.lit(MAX_MICROS))).when(
+        end < start, F.coalesce(gap, F.lit(-MAX_MICROS)))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact floor division of a 64-bit integer column by a positive constant."""
-    return ((value - F.pmod(value, F.lit(divisor))).cast("decimal(20,0)") / F.lit(divisor)).cast("bigint")
+    return ((value.cast("decimal(19,0)") - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
 
 
 def floor_to(ts: Column, step_micros: int) -> Column:
     """Start of the epoch-aligned interval of length ``step_micros`` holding ``ts``."""
     us = micros(ts)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(step_micros)))
+    start = F.try_subtract(us, F.pmod(us, F.lit(step_micros)))
+    # The earliest interval begins before the first possible instant.
+    return F.timestamp_micros(F.when(us.isNotNull(), F.coalesce(start, F.lit(-MAX_MICROS))))
 
 
 def hour_start(ts: Column) -> Column:
@@ -43,6 +54,5 @@ def utc_day(ts: Column) -> Column:
 
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
-    diff = micros(end) - micros(start)
-    whole = (diff - diff % F.lit(MICROS_PER_SECOND)).cast("decimal(20,0)")
-    return (whole / F.lit(MICROS_PER_SECOND)).cast("bigint")
+    diff = micros(end).cast("decimal(19,0)") - micros(start).cast("decimal(19,0)")
+    return ((diff - diff % F.lit(MICROS_PER_SECOND)) / F.lit(MICROS_PER_SECOND)).cast("bigint")

@@ -35,7 +35,7 @@ def parse_behavior(messages: DataFrame, value_col: str = "value", with_reason: b
     """Add the typed behaviour fields and ``reason`` to each message.
 
     ``reason`` is the first that applies: ``null_value``, ``too_few_fields`` (fewer than 5
-    comma-separated fields) or ``bad_integer`` (field 0, 1, 2 or 4 is not an integer of its
+    comma-separated fields, not counting empty ones at the end) or ``bad_integer`` (field 0, 1, 2 or 4 is not an integer of its
     type, or the epoch seconds leave the timestamp range). Extra fields are ignored; the
     behaviour text is kept verbatim. A message is valid exactly when all five typed fields are
     non-null, which is the cheaper test when ``reason`` is not needed.
@@ -51,7 +51,7 @@ def parse_behavior(messages: DataFrame, value_col: str = "value", with_reason: b
     )
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(~has_field(value, ",", 4), F.lit("too_few_fields"))
+        .when(~has_field(F.rtrim(value, F.lit(",")), ",", 4), F.lit("too_few_fields"))
         .when(
             F.col("user_id").isNull()
             | F.col("item_id").isNull()

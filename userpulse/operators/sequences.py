@@ -11,8 +11,9 @@ So the scan splits only the keys that are too large for one task:
 1. a map-side-combined count per key finds the *heavy* keys, those with more than
    ``target_rows`` rows. There are at most (all rows / target_rows) of them, so the list is
    small by construction and is broadcast; ordinary keys stay whole, in one chunk;
-2. a heavy key's rows are cut into consecutive ranges of its ordering column, sized to hold
-   about ``target_rows`` rows each;
+2. a heavy key's rows are cut into consecutive ranges of its ordering column at quantiles, which
+   a mergeable sketch of the key estimates, so that each holds about ``target_rows`` rows however
+   unevenly they are spread;
 3. per (key, chunk) one partial aggregate (again combined map-side), and a running aggregate over
    those chunk rows per key gives each chunk the aggregate of all earlier (or later) chunks -- the
    *carry*. A key has one row per chunk here, so even the heaviest key is small;
@@ -31,27 +32,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from userpulse.functions.timeutil import MAX_MICROS, micros_between
+
 # Rows per scan task above which a key is split into ordered chunks.
 DEFAULT_TARGET_ROWS = 4_000_000
+# Heavy keys are cut at up to so many quantiles, taken from sketches of this size.
+QUANTILES = 1024
+SKETCH_SIZE = 8192
 
 
 def _chunked(rows: DataFrame, keys: list[str], split_on: str, target_rows: int) -> DataFrame:
     """Add ``_chunk``: 0 for keys with at most ``target_rows`` rows; for larger keys, the index
-    of the ``split_on`` range (about ``target_rows`` rows each, assuming an even spread)."""
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(split_on).alias("_lo"), F.max(split_on).alias("_hi")
-    )
-    span = F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0
-    heavy = stats.where(F.col("_n") > target_rows).select(
+    of the ``split_on`` range, each with about ``target_rows`` rows. Only equal values stay together
+    in any case.
+
+    A key is cut at up to ``QUANTILES`` quantiles; if it needs more ranges, those between two
+    quantiles are equally wide. The broadcast list of heavy keys has at most as many entries as
+    ``target_rows`` goes into the number of rows. Without heavy keys, nothing is sketched.
+    """
+    heavy = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows)
+    sketches = rows.select(*keys, F.col(split_on).cast("bigint").alias("_at")).join(
+        F.broadcast(heavy), keys).groupBy(*keys).agg(
+        F.kll_sketch_agg_bigint("_at", SKETCH_SIZE).alias("_sketch"),
+        F.ceil(F.any_value("_n") / target_rows).alias("_parts"))
+    shares = F.expr(f"array({', '.join(f'{i / QUANTILES}D' for i in range(QUANTILES + 1))})")
+    cells = F.least("_parts", F.lit(QUANTILES)).cast("int")
+    bounds = sketches.withColumn("_all", F.kll_sketch_get_quantile_bigint("_sketch", shares)).select(
         *keys,
-        "_lo",
-        F.greatest(F.lit(1.0), F.ceil(span * target_rows / F.col("_n"))).cast("decimal(38,0)").alias("_width"),
+        F.transform(F.sequence(F.lit(0), cells), lambda i: F.get("_all", F.floor(i * QUANTILES / cells).cast("int")))
+        .alias("_bounds"),
+        F.ceil(F.col("_parts") / QUANTILES).alias("_inner"),
     )
-    tagged = rows.join(F.broadcast(heavy), keys, "left")
-    offset = (F.col(split_on) - F.col("_lo")).cast("decimal(38,0)")
-    split = F.col("_width").isNotNull()
-    chunk = F.when(split, F.floor(offset / F.col("_width")).cast("bigint")).otherwise(F.lit(0))
-    return tagged.withColumn("_chunk", chunk).withColumn("_split", split).drop("_lo", "_width")
+    tagged = rows.join(F.broadcast(bounds), keys, "left")
+    split, at = F.col("_bounds").isNotNull(), F.col(split_on)
+    # A binary search for the last inner bound below the value.
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(QUANTILES.bit_length() - 1))))
+    cell = F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        (found + step < F.size("_bounds") - 1) & (F.get("_bounds", found + step) < at), found + step).otherwise(found))
+    low, high = (F.get("_bounds", F.col("_cell") + i).cast("double") for i in (0, 1))
+    inner = F.floor((at.cast("double") - low) / (high - low + 1) * F.col("_inner"))
+    inner = F.greatest(F.lit(0), F.least(F.col("_inner") - 1, inner))
+    return tagged.withColumn("_cell", F.when(split, cell)).withColumn(
+        "_chunk", F.when(split, F.col("_cell") * F.col("_inner") + inner).otherwise(F.lit(0))
+    ).withColumn("_split", split).drop("_bounds", "_inner", "_cell")
 
 
 def keyed_scan(
@@ -159,7 +182,7 @@ def adjacent_pairs(
     scanned = next_match(
         marked, keys, "_us", ["_us", id_col], F.lit(True), fields + ["_second"], "next", target_rows
     )
-    hit = first & F.col("next._second") & ((F.col("next._us") - F.col("_us")) < within_micros)
+    hit = first & F.col("next._second") & (micros_between(F.col("_us"), F.col("next._us")) < within_micros)
     return scanned.where(hit).drop("_second")
 
 
@@ -217,7 +240,7 @@ def flush_times(
     """
     us = F.unix_micros(time_col)
     events = failures.select("*", us.alias("_at"), F.lit(1).alias("_kind"))
-    probes = failures.select("*", (us - F.lit(within_micros)).alias("_at"), F.lit(0).alias("_kind"))
+    probes = failures.select("*", F.coalesce(F.try_subtract(us, F.lit(within_micros)), F.lit(-MAX_MICROS)).alias("_at"), F.lit(0).alias("_kind"))
     both = events.unionByName(probes)
     scanned = keyed_scan(
         both,
@@ -232,7 +255,7 @@ def flush_times(
     )
     return (
         scanned.where(F.col("_kind") == 0)
-        .withColumn("flush_us", F.col("_earliest") + F.lit(within_micros))
+        .withColumn("flush_us", F.coalesce(F.try_add("_earliest", F.lit(within_micros)), F.lit(MAX_MICROS)))
         .drop("_at", "_kind", "_earliest")
     )
 

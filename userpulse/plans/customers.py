@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import MICROS_PER_SECOND, floor_to, utc_day
+from userpulse.functions.timeutil import MICROS_PER_SECOND, floor_to, micros_between, utc_day
 from userpulse.plans import feeds
 
 # A visit ends when its user is inactive for this long.
@@ -28,7 +28,7 @@ def sessions(rows: DataFrame, inactivity_micros: int = INACTIVITY_MICROS) -> Dat
     )
     spans = slots.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     by_time = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    pause = micros_between(F.unix_micros(F.lag("last").over(by_time)), F.unix_micros("first"))
     begins = F.when(pause.isNull() | (pause >= inactivity_micros), F.col("first"))
     starts = spans.withColumn("_begins", begins).select(
         "user_id", "slot", F.last("_begins", ignorenulls=True).over(by_time).alias("session_start"))

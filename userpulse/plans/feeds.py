@@ -171,7 +171,7 @@ feed_typed AS (
 feed_checked AS (
   SELECT *, CASE
       WHEN value IS NULL THEN 'null_value'
-      WHEN len(f) < 5 THEN 'too_few_fields'
+      WHEN len(string_split(rtrim(value, ','), ',')) < 5 THEN 'too_few_fields'
       WHEN user_id IS NULL OR item_id IS NULL OR category_id IS NULL OR secs IS NULL
            OR abs(secs) > 9223372036854 THEN 'bad_integer'
     END AS reason

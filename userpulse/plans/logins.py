@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import hour_start, utc_day
+from userpulse.functions.timeutil import hour_start, micros_between, utc_day
 from userpulse.operators import ingest, sequences
 from userpulse.operators.disorder import arrival_high_water
 from userpulse.plans import feeds
@@ -258,7 +258,7 @@ def takeover_suspects(logins: DataFrame, window_micros: int = TAKEOVER_WINDOW_MI
         ends.unionByName(successes, allowMissingColumns=True),
         ["user_id"], "_us", ["_us", "login_id"], F.col("_success"), [], "next",
     )
-    soon = (~F.col("_success")) & F.col("next").isNotNull() & ((F.col("next._us") - F.col("_us")) < window_micros)
+    soon = (~F.col("_success")) & (micros_between(F.col("_us"), F.col("next._us")) < window_micros)
     return scanned.where(soon).select(
         "first_login_id",
         "user_id",

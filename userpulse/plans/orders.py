@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import MICROS_PER_SECOND, hour_start, utc_day, whole_seconds_between
+from userpulse.functions.timeutil import MICROS_PER_SECOND, hour_start, micros_between, utc_day, whole_seconds_between
 from userpulse.operators import sequences
 from userpulse.operators.disorder import arrival_high_water
 from userpulse.plans import feeds
@@ -42,7 +42,7 @@ def payment_outcomes(orders: DataFrame, deadline_micros: int = DEADLINE_MICROS)
         F.col("event_type") == PAY,
         ["event_time"],
     )
-    paid = F.col("next._us").isNotNull() & ((F.col("next._us") - F.col("_us")) < deadline_micros)
+    paid = F.coalesce(micros_between(F.col("_us"), F.col("next._us")) < deadline_micros, F.lit(False))
     return followed.select(
         F.col("order_event_id").alias("create_event_id"),
         "order_id",

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import whole_seconds_between
+from userpulse.functions.timeutil import micros_between, whole_seconds_between
 from userpulse.operators import ingest
 from userpulse.operators.disorder import high_water
 from userpulse.plans import feeds
@@ -23,7 +23,7 @@ from userpulse.sources.tables import read_table
 
 
 def _late_rows(rows: DataFrame, keys: list[str], tolerance_micros: int) -> DataFrame:
-    behind = F.unix_micros("high_time") - F.unix_micros("event_time")
+    behind = micros_between(F.unix_micros("event_time"), F.unix_micros("high_time"))
     late = rows.where(F.col("high_time").isNotNull() & (behind > tolerance_micros))
     return late.select(
         *keys,
