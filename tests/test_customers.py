@@ -1,12 +1,16 @@
 """Visits, funnel, retention, payment delays and network bursts: small worked cases, and the same
 results in SQL over the stored tables."""
 
+import random
+from collections import Counter, defaultdict
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, tables_dir
 from tables import feed_rows, write_tables
-from userpulse.plans import customers, leaderboards, logins, orders
+from userpulse.plans import customers, leaderboards, logins, orders, recommendations
 
 NOON = 1_511_697_600
 
@@ -18,6 +22,10 @@ NOON = 1_511_697_600
     (orders.order_payment_latency, orders.ORDER_PAYMENT_LATENCY_SQL),
     (logins.login_bursts_by_subnet, logins.LOGIN_BURSTS_BY_SUBNET_SQL),
     (leaderboards.hot_urls_as_arrived, leaderboards.HOT_URLS_AS_ARRIVED_SQL),
+    (leaderboards.hot_urls_late_losses, leaderboards.HOT_URLS_LATE_LOSSES_SQL),
+    (customers.unique_visitors, customers.UNIQUE_VISITORS_SQL),
+    (recommendations.items_bought_together, recommendations.ITEMS_BOUGHT_TOGETHER_SQL),
+    (recommendations.recommended_items, recommendations.RECOMMENDED_ITEMS_SQL),
 ])
 def test_jobs_equal_sql(spark, job, sql):
     folder = tables_dir("sf0.01")
@@ -47,3 +55,31 @@ def test_bursts_from_one_network_ignore_how_addresses_are_written(spark):
     found = logins.subnet_bursts(events.withColumn("event_time", F.timestamp_seconds("s"))).collect()
     assert [(r.network, r["first"].login_id, r.failures, r.addresses, r.users) for r in found] == [
         ("10.0.0.0/24", 0, 3, 2, 2)]
+
+
+@pytest.mark.parametrize("block_items", [3, 1000])
+def test_pairs_equal_plain_counting_with_one_user_buying_a_third(spark, block_items):
+    rng = random.Random(1)
+    baskets = {user: rng.sample(range(60), rng.randrange(12)) for user in range(40)}
+    baskets[7] = range(2, 110)  # about a third of all purchases
+    baskets[8] = range(40, 75)
+    bought = [(user, item) for user, basket in baskets.items() for item in basket]
+    counts = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
+    found = recommendations.bought_together(spark.createDataFrame(bought, "user_id long, item_id long"), block_items)
+    assert {(a, b): n for a, b, n in found.collect()} == {pair: n for pair, n in counts.items() if n > 1}
+    none = spark.createDataFrame([], "user_id long, item_id long")
+    assert recommendations.bought_together(none).count() == 0
+
+
+def test_a_visitor_counts_once_in_every_window(spark):
+    times = [0, 10, 299, 300, 3000, 3900, 90_000]
+    lines = [f"{t % 2},5,7,pv,{NOON + t}" for t in times] + ["3,5,7,pv,9223372036854", "3,5,7,pv,-9223372036854"]
+    found = customers.unique_visitors(spark, write_tables(spark, behavior_feed=feed_rows(lines)))
+    users, views = defaultdict(set), Counter()
+    for t in times:
+        for end in range((NOON + t) // 300 * 300 + 300, (NOON + t) // 300 * 300 + 3900, 300):
+            users[end].add(t % 2)
+            views[end] += 1
+    near = found.withColumn("s", F.unix_seconds("window_end")).where(f"abs(s - {NOON}) < 1000000")
+    assert {r["s"]: (r["visitors"], r["views"]) for r in near.collect()} == {
+        end: (len(users[end]), views[end]) for end in users}

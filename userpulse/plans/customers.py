@@ -47,6 +47,32 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions(feeds.behavior(spark, tables_dir, columns=["user_id", "item_id", "behavior", "event_time"]))
 
 
+def visitors(views: DataFrame, size_micros: int, slide_micros: int) -> DataFrame:
+    """(window_end, visitors, views) per sliding window of ``views`` (user_id, event_time).
+
+    Views are first combined by user and slide step. A user is then counted in those windows of a step
+    that don't hold the user's step before, so that every window gets each user once.
+    """
+    steps = views.groupBy("user_id", floor_to(F.col("event_time"), slide_micros).alias("step")).agg(
+        F.count(F.lit(1)).alias("views"))
+    step = F.unix_micros("step")
+    before = F.unix_micros(F.lag("step").over(Window.partitionBy("user_id").orderBy("step")))
+    n = size_micros // slide_micros
+    known = F.greatest(F.lit(0), n - micros_between(before, step) / slide_micros).cast("int")
+    spread = steps.select(F.coalesce(known, F.lit(0)).alias("known"), step.alias("at"), "views").select(
+        "at", "views", "known", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("i"))
+    # Windows that end after the last possible instant have no name.
+    end = F.timestamp_micros(F.try_add("at", F.col("i").cast("long") * slide_micros))
+    return spread.withColumn("window_end", end).where("window_end is not null").groupBy("window_end").agg(
+        F.count_if(F.col("i") > F.col("known")).alias("visitors"), F.sum("views").alias("views"))
+
+
+def unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every 1-hour window sliding by 5 minutes, how many different users viewed something."""
+    views = feeds.behavior(spark, tables_dir, F.col("behavior") == "pv", ["user_id", "event_time"])
+    return visitors(views, 3_600 * MICROS_PER_SECOND, 300 * MICROS_PER_SECOND)
+
+
 def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: users who viewed, then put something in the cart, then bought.
 
@@ -130,3 +156,9 @@ SELECT CAST(make_timestamp(cohort * 86400000000) AS DATE) AS cohort_day, CAST(da
        count(*) AS users, any_value(cohort_users) AS cohort_users, count(*) / any_value(cohort_users) AS share
 FROM cohorts JOIN sizes USING (cohort) GROUP BY cohort, day
 """
+
+UNIQUE_VISITORS_SQL = feeds.FEED_CTE + """
+SELECT make_timestamp((epoch_us(event_time) // 300000000 + i) * 300000000) AS window_end,
+       count(DISTINCT user_id) AS visitors, count(*) AS views
+FROM parsed_feed, range(1, 13) t(i) WHERE behavior = 'pv' GROUP BY ALL
+"""

@@ -21,6 +21,7 @@ from userpulse.sources.tables import read_table
 # Window sizes and slides of the two standard leaderboards, and how many ranks they keep.
 ITEM_WINDOW, ITEM_SLIDE = "1 hour", "5 minutes"
 URL_WINDOW, URL_SLIDE = "1 minute", "5 seconds"
+URL_SIZE_MICROS, URL_SLIDE_MICROS = 60_000_000, 5_000_000
 TOP_N = 3
 
 # The url report is printed when its timer fires, 10 s after the window end minus 1 ms.
@@ -144,6 +145,29 @@ def hot_urls_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hot_urls_late_losses(
+    spark: SparkSession, tables_dir: str, tolerance_micros: int = URL_LATENESS_MICROS
+) -> DataFrame:
+    """Per log file, how many of its GET requests come too late for some or all of the windows they
+    belong to, and how many counts are missing because of that.
+
+    A window is closed once the latest time before the line is ``tolerance_micros`` past its end. The
+    ends of a line's windows are one slide apart, so the closed ones are counted, not listed.
+    """
+    size, slide = URL_SIZE_MICROS, URL_SLIDE_MICROS
+    rows = requests_with_high_water(spark, tables_dir).where(F.col("method") == "GET")
+    at = F.unix_micros("event_time")
+    first_end = at - F.pmod(at, F.lit(slide)) + slide
+    behind = F.unix_micros("high_time") - tolerance_micros - first_end
+    closed = F.when(behind >= 0, F.least(F.lit(size // slide), F.floor(behind / slide) + 1)).otherwise(0)
+    return rows.withColumn("_closed", F.coalesce(closed, F.lit(0))).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("_closed") > 0).alias("late_requests"),
+        F.count_if(F.col("_closed") == size // slide).alias("lost_requests"),
+        F.sum("_closed").cast("bigint").alias("missed_counts"),
+    )
+
+
 def hot_urls_as_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot urls of every log file read on its own in write order: late lines miss the windows that had
     closed, and a report waits for the line that releases it.
@@ -364,3 +388,19 @@ SELECT make_timestamp(end_us) AS window_end, CAST(rk AS INTEGER) AS rank, item_i
 FROM ranked WHERE rk <= 3
 """
 )
+
+HOT_URLS_LATE_LOSSES_SQL = feeds.LOG_CTE + """,
+marked AS (
+  SELECT *, max(event_time) OVER (PARTITION BY source_file ORDER BY line_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_time
+  FROM parsed_log
+),
+missed AS (
+  SELECT source_file, line_id,
+         count(*) FILTER (WHERE ((epoch_us(event_time) // 5000000) + i) * 5000000 <= epoch_us(high_time) - 10000000) AS n
+  FROM marked, range(1, 13) t(i) WHERE method = 'GET' GROUP BY ALL
+)
+SELECT source_file, count(*) AS requests, count(*) FILTER (WHERE n > 0) AS late_requests,
+       count(*) FILTER (WHERE n = 12) AS lost_requests, CAST(sum(n) AS BIGINT) AS missed_counts
+FROM missed GROUP BY source_file
+"""
