@@ -259,6 +259,20 @@ def test_unannounced_credentials_of_any_length_are_masked_whole(spark, sizes):
     assert sum(masked[200 + i]["text"] == whole for i in range(20)) >= 18
 
 
+def test_long_values_are_judged_by_all_their_characters(spark):
+    # Invented credentials of 400 characters.
+    def value(name):
+        return "".join(hashlib.sha512(f"{name} {i}".encode()).hexdigest() for i in range(4))[:400].translate(
+            str.maketrans("7a3e1c", "QTWKRN"))
+
+    words = ("plain_words_that_nobody_would_take_for_a_key-" * 9)[:250]
+    secret, mixed = value("bare"), value("a")[:75] + words + value("b")[:75]
+    docs = rows_of(spark, [f"the token={value(i)} works" for i in range(200)] + [secret, mixed])
+    found = by_key(secrets.with_secrets(docs, secrets.learn_formats(docs)))
+    assert [(s["start"], s["end"]) for s in found[200]["secrets"]] == [(0, 400)]
+    assert found[201]["secrets"] == []
+
+
 def test_fingerprints_tell_the_exact_difference(docs):
     found = fingerprints.with_next_text(docs).collect()
     following = {r["doc_id"]: r["next_text"] for r in found}
@@ -313,3 +327,46 @@ def test_main_text_leaves_out_hidden_elements_only(attributes, shown):
 def test_main_text_goes_on_after_a_self_closed_icon():
     page = '<p>one</p><svg class="i"/><p>two</p><svg><path d="M0"/><text>drawn</text></svg><p>three</p>'
     assert extraction.main_text(page) == "one two three"
+
+
+STORY = "<p>" + "The whole story, told at length. " * 9 + "</p>"
+MENU = '<ul class="menu"><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul>'
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout has-sidebar">{MENU}<article>{STORY}</article><div class="sidebar">Aside.</div></div>',
+    f'<div id="page" class="with-menu">{MENU}<div>{STORY}</div></div>',
+    f'{MENU}<article class="post comments-open">{STORY}</article>',
+    f'<article class="post category-social-policy">{STORY}</article>{MENU}',
+    f'<main><section id="related-work">{STORY}</section></main>{MENU}',
+    f'<form action="./page.aspx">{MENU}<div>{STORY}</div><input type="submit"></form>',
+    f'{MENU}<p title="5" tall">{STORY[3:]}',
+])
+def test_a_word_in_a_wrappers_class_loses_no_article(page):
+    assert extraction.main_text(page) == " ".join(STORY[3:-4].split())
+
+
+def test_comments_stay_out_even_if_they_are_articles(spark):
+    comments = "".join(f'<article class="comment"><p>I agree with number {i}.</p></article>' for i in range(40))
+    page = f'{MENU}<article>{STORY}</article><section class="comments">{comments}</section>'
+    assert extraction.main_text(page) == " ".join(STORY[3:-4].split())
+    none = spark.createDataFrame([], "page_id long, html string")
+    assert none.select(extraction.extracted(spark, none["html"])).count() == 0
+
+
+def test_minimum_cut_equals_the_cheapest_of_all_labellings():
+    from itertools import product
+    from random import Random
+
+    rng = Random(2)
+    for _ in range(60):
+        n = rng.randrange(1, 8)
+        evidence = [rng.choice([-3.0, -1.0, 0.5, 2.0]) + rng.random() for _ in range(n)]
+        edges = [(a, b, rng.random() * 2) for a in range(n) for b in range(a + 1, n) if rng.random() < 0.5]
+
+        def cost(labels, evidence=evidence, edges=edges):
+            wrong = sum(abs(e) for e, keep in zip(evidence, labels, strict=True) if (e > 0) != keep)
+            return wrong + sum(weight for a, b, weight in edges if labels[a] != labels[b])
+
+        found = extraction.content_side(evidence, edges)
+        assert cost(found) == pytest.approx(min(cost(x) for x in product([False, True], repeat=n)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import deque
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ _TOKEN = re.compile(
     r"|<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
+    # A tag with a stray quote ends at the next sign.
+    r"|<(/?)([a-z][a-z0-9:-]*)(\s[^<>]*)>"
     r"|<[!?/][^>]*>",
     re.I | re.S,
 )
@@ -39,15 +42,19 @@ INLINE = frozenset(
 # An opening tag of the key closes open elements of the values first.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-PAGE_FURNITURE = frozenset("nav footer aside form button select menu dialog".split())
+PAGE_FURNITURE = frozenset("nav footer aside button select menu dialog".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "notification pagination popup promo promoted recommended related search share sharing sidebar "
+    "notification pagination popup promo promoted search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split())
+# Lists of other pages, but sections of a text may be called that too.
+LINK_LIST_NAMES = frozenset("recommended related".split())
 
 # Costs, in units of evidence. One strong sign outweighs all smoothness edges of a block.
 FURNITURE, ARTICLE, HEADING, PARAGRAPH, LINKS = 8.0, 3.0, 1.0, 0.5, 3.0
+# An element with this share of a page's text is no part of its furniture.
+WRAPPER_SHARE = 0.8
 NEXT_BLOCK, SAME_PARENT, SAME_SECTION = 0.2, 0.4, 0.2
 
 
@@ -58,75 +65,124 @@ def _is_hidden(attributes: str) -> bool:
         for name, value in _ATTRIBUTE.findall(attributes))
 
 
-def _element_evidence(tag: str, attributes: str, inside_article: bool) -> float:
-    """What an element says about all text below it: above 0 for content."""
+@dataclass
+class _Element:
+    """An element of a page, with what lies in it."""
+
+    tag: str
+    parent: int
+    inside_article: bool
+    # Above 0 for content. Signs that a wrapper of the main text may carry too are kept apart.
+    evidence: float = 0.0
+    doubtful: float = 0.0
+    chars: int = 0
+    linked: int = 0
+
+
+def _element(tag: str, attributes: str, parent: int, inside_article: bool) -> _Element:
+    element = _Element(tag, parent, inside_article or tag in ("article", "main"))
     if tag in PAGE_FURNITURE or tag == "header" and not inside_article:
-        return -FURNITURE
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(_NAMES.findall(attributes)).lower()
-        if names and not FURNITURE_NAMES.isdisjoint(_NAME_WORD.findall(names)):
-            return -FURNITURE
-        if _is_hidden(attributes):
-            return -FURNITURE
-    return ARTICLE if tag in ("article", "main") else 0.0
+        element.evidence = -FURNITURE
+    elif tag in ("article", "main"):
+        element.evidence = ARTICLE
+    if attributes and _is_hidden(attributes):
+        element.evidence = -FURNITURE
+    elif tag == "form":
+        element.doubtful = -FURNITURE
+    elif attributes and tag not in ("html", "body"):
+        names = _NAME_WORD.findall(" ".join(_NAMES.findall(attributes)).lower())
+        if not FURNITURE_NAMES.isdisjoint(names):
+            element.doubtful = -FURNITURE
+        elif not LINK_LIST_NAMES.isdisjoint(names):
+            element.doubtful = -LINKS
+    return element
+
+
+def _weigh(elements: list[_Element]) -> None:
+    """Add up the evidence of each element and all around it.
+
+    The main text is the longest article and the longest main element or, where a page has neither,
+    whatever holds most of its text. A class word or a form doesn't count against it or anything
+    around it. Names of link lists count only where there are links.
+    """
+    for element in reversed(elements[1:]):
+        elements[element.parent].chars += element.chars
+        elements[element.parent].linked += element.linked
+    around_main = set()
+    for tag in ("article", "main"):
+        longest = max((i for i, x in enumerate(elements) if x.tag == tag and x.chars), default=0,
+                      key=lambda i: elements[i].chars)
+        while longest:
+            around_main.add(longest)
+            longest = elements[longest].parent
+    if not around_main:
+        around_main = {i for i, x in enumerate(elements) if x.chars > WRAPPER_SHARE * elements[0].chars}
+    for i, element in enumerate(elements):
+        few_links = element.doubtful == -LINKS and element.linked <= 0.3 * element.chars
+        if i not in around_main and not few_links:
+            element.evidence += -FURNITURE if element.doubtful else 0.0
+        if i:
+            element.evidence += elements[element.parent].evidence
 
 
 def blocks(page: str) -> list[tuple[str, float, int, int]]:
     """(text, evidence for content, parent, grandparent) of each block of text, in page order."""
     found, run, linked = [], [], 0
-    # Open elements: tag, number, evidence of the element and all above it, inside an article.
-    stack = [("", 0, 0.0, False)]
-    number = end = 0
+    elements = [_Element("", 0, False)]
+    # Open elements, by number.
+    stack = [0]
+    end = 0
 
     def close_block() -> None:
         nonlocal run, linked
         text = " ".join(html.unescape("".join(run)).split())
         if text:
-            outer = [x for x in stack if x[0] not in INLINE]
-            tag, parent, evidence, _ = outer[-1]
-            if tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
+            outer = [i for i in stack if elements[i].tag not in INLINE]
+            evidence = PARAGRAPH - LINKS * (linked > 0.6 * len(text))
+            if elements[outer[-1]].tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
                 evidence += HEADING
-            evidence += PARAGRAPH - LINKS * (linked > 0.6 * len(text))
-            found.append((text, evidence, parent, outer[-2][1] if len(outer) > 1 else 0))
+            elements[outer[-1]].chars += len(text)
+            elements[outer[-1]].linked += min(linked, len(text))
+            found.append((text, evidence, outer[-1], outer[-2] if len(outer) > 1 else 0))
         run, linked = [], 0
 
     for token in _TOKEN.finditer(page):
         if token.start() > end:
             run.append(page[end : token.start()])
-            if any(x[0] == "a" for x in stack[-3:]):
+            if any(elements[i].tag == "a" for i in stack[-3:]):
                 linked += token.start() - end
         end = token.end()
-        tag = (token[3] or "").lower()
+        closing, tag, attributes = token.group(2, 3, 4) if token[3] else token.group(5, 6, 7)
         if not tag:
             continue
+        tag = tag.lower()
         if tag == "br":
             run.append(" ")
             continue
         if tag not in INLINE:
             close_block()
-        if token[2]:
+        if closing:
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
+                if elements[stack[i]].tag == tag:
                     del stack[i:]
                     break
             continue
         if tag not in INLINE:
             ends = CLOSES.get(tag, {"p"})
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in ends:
+                if elements[stack[i]].tag in ends:
                     del stack[i:]
                     break
-                if stack[i][0] not in INLINE:
+                if elements[stack[i]].tag not in INLINE:
                     break
-        if tag in VOID or token[4].endswith("/") and tag not in INLINE:
+        if tag in VOID or attributes.endswith("/") and tag not in INLINE:
             continue
-        number += 1
-        _, _, evidence, inside = stack[-1]
-        evidence += _element_evidence(tag, token[4], inside)
-        stack.append((tag, number, evidence, inside or tag in ("article", "main")))
+        elements.append(_element(tag, attributes, stack[-1], elements[stack[-1]].inside_article))
+        stack.append(len(elements) - 1)
     run.append(page[end:])
     close_block()
-    return found
+    _weigh(elements)
+    return [(text, own + elements[parent].evidence, parent, outer) for text, own, parent, outer in found]
 
 
 def content_side(evidence: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -50,7 +50,7 @@ _ORDINARY = re.compile(rf"{_WORD}?(?:[+/_.=-]{_WORD}?)*")
 _ALPHABETS = ["[0-9]", "[a-z]", "[g-z]", "[A-Z]", "[G-Z]", "[.]", "[+/_=-]"]
 # A format is learned from at most this many distinct values, those with the smallest hashes.
 MAX_EXAMPLES = 1000
-# Of longer values, examples or not, the format is that of the first and last half as many characters.
+# Longer values, examples or not, are held against the formats in parts of so many characters.
 EXAMPLE_CHARS = 128
 # The share of its own examples that an automaton may find too unlikely.
 REJECTED_SHARE = 0.02
@@ -165,6 +165,18 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
     return [(kind, start, end, value) for start, _, kind, end, value in sorted(found)]
 
 
+def _parts(value: str) -> list[str]:
+    """What the formats have to explain of a value: all its characters."""
+    last = len(value) - EXAMPLE_CHARS
+    return [value[start : start + EXAMPLE_CHARS] for start in [*range(0, last, EXAMPLE_CHARS), max(0, last)]]
+
+
+def _has_format(value: str, models: dict[tuple[str, str], Automaton]) -> bool:
+    """Whether the parts of a value are on average as likely as the examples of their formats."""
+    margins = [max(model.likelihood(part) - model.threshold for model in models.values()) for part in _parts(value)]
+    return sum(margins) >= 0
+
+
 def format_spans(text: str, taken: list[tuple[str, int, int, str]],
                  models: dict[tuple[str, str], Automaton]) -> list[tuple[str, int, int, str]]:
     """Strings outside the ``taken`` spans that match a learned format."""
@@ -175,9 +187,7 @@ def format_spans(text: str, taken: list[tuple[str, int, int, str]],
         if len(value) < LEAST_CHARS or _ORDINARY.fullmatch(value):
             continue
         end = start + len(value)
-        short = value if len(value) <= EXAMPLE_CHARS else value[:EXAMPLE_CHARS // 2] + value[-EXAMPLE_CHARS // 2:]
-        if any(model.likelihood(short) >= model.threshold for model in models.values()) \
-                and not any(s < end and start < e for _, s, e, _ in taken):
+        if not any(s < end and start < e for _, s, e, _ in taken) and _has_format(value, models):
             found.append(("format", start, end, value))
         elif level < len(_PARTS):
             waiting.extend((start + x.start(), x[0], level + 1) for x in _PARTS[level].finditer(value))
@@ -208,10 +218,11 @@ def learn_formats(df: DataFrame, text: str = "text") -> dict[tuple[str, str], Au
     group = F.concat_ws(" ", *(value.rlike(x).cast("int") for x in _ALPHABETS), F.floor(F.log2(F.length(value))))
     # Spark applies the limit in every task before it brings a group together.
     order = Window.partitionBy("kind", "group").orderBy(F.xxhash64("value"), "value")
-    half = EXAMPLE_CHARS // 2
-    short = F.when(F.length(value) <= EXAMPLE_CHARS, value).otherwise(
-        F.concat(F.left(value, F.lit(half)), F.right(value, F.lit(half))))
-    rows = found.select("kind", short.alias("value")).distinct() \
+    last = F.length(value) - EXAMPLE_CHARS
+    starts = F.when(last <= 0, F.array(F.lit(0))).otherwise(F.concat(
+        F.sequence(F.lit(0), last - 1, F.lit(EXAMPLE_CHARS)), F.array(last)))
+    parts = F.transform(starts, lambda start: F.substring(value, start + 1, F.lit(EXAMPLE_CHARS)))
+    rows = found.select("kind", F.explode(parts).alias("value")).distinct() \
         .withColumn("group", group).withColumn("place", F.row_number().over(order)) \
         .where(F.col("place") <= MAX_EXAMPLES).select("kind", "group", "value").collect()
     examples = defaultdict(list)
