@@ -16,7 +16,8 @@ from userpulse.llm.common import documents, saved
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts. As the first stage, it sets the size of batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return quality.accepted(docs, spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet"))
 
 
@@ -41,6 +42,9 @@ def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return packing.placed(saved(packing.token_pieces(docs, vocabulary), "pieces"), ["doc_id", "start"])
 
 
+# Texts are long, so that Python workers get fewer at a time than Spark gives them by default.
+BATCH_ROWS = 2000
+
 STAGES = [
     ("quality classifier", good_quality),
     ("near duplicates", one_of_each_group),

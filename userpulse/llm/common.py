@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
 import numpy as np
@@ -43,6 +44,15 @@ def shared_file(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _hand_back_memory() -> None:
+    """Return freed memory to the system. Executors keep their Python workers for later stages, and what
+    those don't return adds up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array):
     """Consecutive parts of ``texts`` of about ``SLICE_CHARS`` bytes each, nulls as empty."""
     texts = pc.fill_null(texts, "")
@@ -53,6 +63,7 @@ def slices(texts: pa.Array):
         end = max(start + 1, int(np.searchsorted(sizes, before + SLICE_CHARS, side="right")))
         yield start, texts.slice(start, end - start)
         start = end
+    _hand_back_memory()
 
 
 def strings(values: pa.Array) -> list[str]:
