@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from userpulse.functions.timeutil import MAX_MICROS, micros_between
+from userpulse.session import saved
 
 # Rows per scan task above which a key is split into ordered chunks.
 DEFAULT_TARGET_ROWS = 4_000_000
@@ -286,3 +287,29 @@ def bursts(
         *(extra_aggs or []),
     )
     return grouped.where(F.col("failures") >= min_count)
+
+
+def runs(
+    events: DataFrame,
+    key: str,
+    time_col: str,
+    id_col: str,
+    gap_micros: int,
+    out: str,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+) -> DataFrame:
+    """Add ``out``: the ``id_col`` of the first event of the run that the event belongs to.
+
+    A run is a chain of events of one ``key``, each at most ``gap_micros`` after the one before;
+    it may last for any time. Events without a key belong to no run and get null. A scan reads its
+    input several times, so that the events are stored in the shared folder before each of the two.
+    """
+    at = ["_us", id_col]
+    events = saved(events, "events")
+    keyed = events.where(F.col(key).isNotNull()).withColumn("_us", F.unix_micros(time_col))
+    linked = keyed_scan(keyed, [key], "_us", at, F.col("_us"), "max", False, "_before", target_rows)
+    follows = F.coalesce(micros_between(F.col("_before"), F.col("_us")) <= gap_micros, F.lit(False))
+    starts = saved(linked.withColumn("_start", F.when(~follows, F.struct(*at))).drop("_before"), "events")
+    found = keyed_scan(starts, [key], "_us", at, F.col("_start"), "max", False, "_earlier", target_rows)
+    named = found.withColumn(out, F.coalesce("_start", "_earlier")[id_col]).select(*events.columns, out)
+    return named.unionByName(events.where(F.col(key).isNull()), allowMissingColumns=True)

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from userpulse.functions.timeutil import hour_start, micros_between, utc_day
 from userpulse.operators import ingest, sequences
 from userpulse.operators.disorder import arrival_high_water
+from userpulse.operators.graphs import components
 from userpulse.plans import feeds
+from userpulse.session import saved
 from userpulse.sources.tables import read_table
 
 # Flush-timer delay of the burst detector, and the pair horizon of the consecutive detector.
@@ -101,24 +103,32 @@ def login_fail_bursts_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
 IPV4 = r"\A[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
 
 
+def with_network(logins: DataFrame) -> DataFrame:
+    """Add ``network``, the /24 network of an IPv4 ``ip``, and ``host``, its last number, which tells
+    addresses of a network apart however they are written. Both are null for other addresses."""
+    numbers = F.when(F.col("ip").rlike(IPV4), F.split("ip", r"\.").try_cast("array<int>"))
+    located = logins.withColumn("_n", numbers).withColumn("_n", F.when(F.array_max("_n") <= 255, F.col("_n")))
+    network = F.when(F.col("_n").isNotNull(), F.concat(F.array_join(F.slice("_n", 1, 3), "."), F.lit(".0/24")))
+    return located.withColumns({"network": network, "host": F.get("_n", F.lit(3))}).drop("_n")
+
+
 def subnet_bursts(logins: DataFrame, within_micros: int = HORIZON_MICROS) -> DataFrame:
     """Bursts of ``MIN_FAILURES`` or more failures from one IPv4 /24 network, from clean login
     events; see ``login_bursts_by_subnet``. Other addresses are left out."""
-    failures = logins.where((F.col("event_type") == FAIL) & F.col("ip").rlike(IPV4))
-    numbers = failures.withColumn("_n", F.split("ip", r"\.").cast("array<int>"))
-    located = numbers.where(F.array_max("_n") <= 255).withColumn(
-        "network", F.concat(F.array_join(F.slice("_n", 1, 3), "."), F.lit(".0/24")))
-    # Within a network the last number tells addresses apart, however they are written.
-    counts = [F.count_distinct(F.col("_n")[3]).alias("addresses"), F.count_distinct("user_id").alias("users")]
+    located = with_network(logins.where(F.col("event_type") == FAIL)).where(F.col("network").isNotNull())
+    counts = [F.count_distinct("host").alias("addresses"), F.count_distinct("user_id").alias("users")]
     return sequences.bursts(
         located, ["network"], "event_time", "login_id", within_micros, MIN_FAILURES, ["ip", "user_id"], counts)
 
 
+def _gateway_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.clean_logins(read_table(spark, tables_dir, "gateway_logins", ["login_id", *ingest.LOGIN_COLUMNS]))
+
+
 def login_bursts_by_subnet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Burst alerts per /24 network of the gateway's client addresses: attacks spread over
     neighbouring addresses, with the numbers of addresses and accounts in each."""
-    raw = read_table(spark, tables_dir, "gateway_logins", ["login_id", *ingest.LOGIN_COLUMNS])
-    return subnet_bursts(ingest.clean_logins(raw)).select(
+    return subnet_bursts(_gateway_logins(spark, tables_dir)).select(
         F.col("first.login_id").alias("login_id"),
         "network",
         F.col("first.ip").alias("ip"),
@@ -130,6 +140,45 @@ def login_bursts_by_subnet(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Failures of one account or network at most so far apart belong to the same attack.
+CAMPAIGN_GAP_MICROS = 60_000_000
+
+
+def attack_campaigns(
+    logins: DataFrame,
+    gap_micros: int = CAMPAIGN_GAP_MICROS,
+    target_rows: int = sequences.DEFAULT_TARGET_ROWS,
+) -> DataFrame:
+    """Failed logins from clean login events, grouped into campaigns; see ``login_attack_campaigns``.
+
+    Each failure lies in one run of its account and one of its network. Campaigns are the connected
+    components of these runs, which are far fewer than the pairs of failures close to each other.
+    """
+    failures = with_network(logins.where(F.col("event_type") == FAIL)).drop("ip", "event_type")
+    for key in ("user_id", "network"):
+        failures = sequences.runs(failures, key, "event_time", "login_id", gap_micros, f"{key}_run", target_rows)
+    failures = saved(failures, "failures")
+    found = components(failures.select(F.col("user_id_run").alias("a"), F.col("network_run").alias("b")))
+    # A run that no other one is connected to is a campaign by itself.
+    grouped = failures.join(found.withColumnRenamed("id", "user_id_run"), "user_id_run", "left").groupBy(
+        F.coalesce("component", "user_id_run").alias("_campaign"))
+    return grouped.agg(
+        F.min("login_id").alias("campaign_id"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        F.count(F.lit(1)).alias("failures"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("network").alias("networks"),
+        F.count_distinct("network", "host").alias("addresses"),
+    ).where(F.col("failures") >= MIN_FAILURES).drop("_campaign")
+
+
+def login_attack_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attack campaigns among the gateway's failed logins: an attacker who changes networks or accounts
+    is followed from one to the other, as long as no pause exceeds a minute."""
+    return attack_campaigns(_gateway_logins(spark, tables_dir))
+
+
 def consecutive_login_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair of back-to-back failures of one user less than 2 s apart."""
     pairs = failure_pairs(feeds.logins(spark, tables_dir))
@@ -407,6 +456,33 @@ burst AS (
 SELECT f.id AS login_id, network, f.ip AS ip, f.u AS user_id, f.t AS event_time, failures, addresses, users FROM burst
 """
 
+LOGIN_ATTACK_CAMPAIGNS_SQL = r"""
+WITH RECURSIVE failed AS (
+  SELECT DISTINCT login_id, user_id, event_time AS secs,
+    CASE WHEN regexp_matches(ip, '\A[0-9]{1,3}(\.[0-9]{1,3}){3}\z')
+         THEN [CAST(x AS INTEGER) FOR x IN string_split(ip, '.')] END AS n
+  FROM gateway_logins
+  WHERE event_type = 'fail' AND user_id IS NOT NULL AND event_time BETWEEN -9223372036854 AND 9223372036854
+),
+located AS (SELECT login_id, user_id, secs, CASE WHEN list_max(n) <= 255 THEN n END AS n FROM failed),
+near AS (
+  SELECT a.login_id AS a, b.login_id AS b FROM located a JOIN located b
+    ON a.user_id = b.user_id AND abs(a.secs - b.secs) <= 60
+  UNION
+  SELECT a.login_id, b.login_id FROM located a JOIN located b ON a.n[1:3] = b.n[1:3] AND abs(a.secs - b.secs) <= 60
+),
+reached AS (
+  SELECT login_id AS start, login_id AS id FROM located
+  UNION
+  SELECT start, b FROM reached JOIN near ON a = id
+),
+campaign AS (SELECT id AS login_id, min(start) AS campaign_id FROM reached GROUP BY id)
+SELECT campaign_id, make_timestamp(min(secs) * 1000000) AS first_time, make_timestamp(max(secs) * 1000000) AS last_time,
+       count(*) AS failures, count(DISTINCT user_id) AS users, count(DISTINCT n[1:3]) AS networks,
+       count(DISTINCT n) AS addresses
+FROM located JOIN campaign USING (login_id) GROUP BY campaign_id HAVING count(*) >= 2
+"""
+
 LOGIN_TAKEOVER_SUSPECTS_SQL = _BURSTS_CTE.format(key="user_id") + """,
 ends AS (
   SELECT g.user_id, g.flush, g.login_id AS last_id, g.event_time AS last_time, b.login_id AS first_login_id, b.n AS failures

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -67,6 +68,17 @@ def work_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read again.
+
+    Cuts the lineage and keeps costly columns from being computed twice. Lost executors cost
+    nothing: the rows lie in the shared folder.
+    """
+    path = f"{work_dir(df.sparkSession)}/steps/{label}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``userpulse`` importable in the executors' Python workers.
 
