@@ -15,8 +15,9 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from userpulse.llm import (
-    bpe, components, extraction, fingerprints, hosts, neardup, packing, quality, secrets, substrings, warc,
+    bpe, extraction, fingerprints, hosts, neardup, packing, quality, secrets, substrings, warc,
 )
+from userpulse.operators import graphs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = [" ".join(f"w{(i * 7919 + j * j * 31 + j) % 997}" for j in range(n)) for i, n in
@@ -107,7 +108,7 @@ def test_plan_places_all_with_little_padding(histogram):
 
 def test_components_of_paths_and_hubs(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (5, 4)]
-    found = components.components(spark.createDataFrame(links, "a long, b long"))
+    found = graphs.components(spark.createDataFrame(links, "a long, b long"))
     expected = {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
     assert {r["id"]: r["component"] for r in found.collect()} == expected
 

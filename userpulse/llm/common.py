@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import ctypes
-import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,6 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from userpulse.session import work_dir
 
 # Texts are handled in slices of about this many characters, so that the arrays made from a
 # batch stay small next to a task's memory. Slices change no result.
@@ -27,17 +25,6 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read again.
-
-    Cuts the lineage and keeps costly columns from being computed twice. Lost executors cost
-    nothing: the rows lie in the shared folder.
-    """
-    path = f"{work_dir(df.sparkSession)}/llm/{label}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shared_file(spark: SparkSession, path: str) -> Broadcast:
     """The bytes of a vocabulary file (at most a few MB) for every executor."""
     with open(path, "rb") as file:

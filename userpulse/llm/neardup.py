@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from userpulse.llm.common import documents, hashed, mixed, saved, slices, window_hashes, words_of
-from userpulse.llm.components import components
-from userpulse.session import ship_package
+from userpulse.llm.common import documents, hashed, mixed, slices, window_hashes, words_of
+from userpulse.operators.graphs import components
+from userpulse.session import saved, ship_package
 
 SHINGLE_WORDS = 5
 # Linked from this share of common shingles on, in percent.

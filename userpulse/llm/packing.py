@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from userpulse.llm.common import documents, saved, shared_file, slices, strings
-from userpulse.session import ship_package
+from userpulse.llm.common import documents, shared_file, slices, strings
+from userpulse.session import saved, ship_package
 
 CAPACITY = 2048
 END_ID = 1

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userpulse.llm.automata import CountTransducer
-from userpulse.llm.common import documents, hashed, mixed, saved, slices, window_hashes, words_of
-from userpulse.session import ship_package
+from userpulse.llm.common import documents, hashed, mixed, slices, window_hashes, words_of
+from userpulse.session import saved, ship_package
 
 MAX_WORDS = 3
 MIN_COUNT = 10

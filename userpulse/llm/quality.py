@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.llm.common import documents, saved
-from userpulse.session import ship_package
+from userpulse.llm.common import documents
+from userpulse.session import saved, ship_package
 
 SHRINKAGE = 0.01
 THRESHOLD = 0.3

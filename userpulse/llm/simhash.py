@@ -20,9 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.llm.common import documents, saved, slices, strings, words_of
-from userpulse.llm.components import components
-from userpulse.session import ship_package
+from userpulse.llm.common import documents, slices, strings, words_of
+from userpulse.operators.graphs import components
+from userpulse.session import saved, ship_package
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.llm.common import documents, hashed, saved, slices, window_hashes, words_of
+from userpulse.llm.common import documents, hashed, slices, window_hashes, words_of
 from userpulse.llm.fmindex import FMIndex
-from userpulse.session import ship_package
+from userpulse.session import saved, ship_package
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8

@@ -21,8 +21,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.llm.common import pages, saved
-from userpulse.session import ship_package, work_dir
+from userpulse.llm.common import pages
+from userpulse.session import saved, ship_package, work_dir
 
 # Payloads below this size are stored each time: a reference would hardly be shorter.
 MIN_SHARED_BYTES = 100
