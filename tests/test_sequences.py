@@ -155,6 +155,13 @@ def test_bursts_as_arrived_match_timer_simulation(spark, seed):
     assert sorted(r.login_id for r in alerts) == got
 
 
+def test_bursts_as_arrived_do_not_repeat_earlier_scans(spark):
+    folder = write_tables(spark, login_events=_random_logins(13))
+    found = logins.timer_bursts_as_arrived(feeds.logins(spark, folder))
+    # Each scan names its input several times; unless results are stored, scans of scans multiply that.
+    assert found._jdf.queryExecution().analyzed().toString().count("Relation") < 50
+
+
 def test_login_examples(spark):
     # Login events in arrival order (login_id); epoch seconds.
     logins_a = [(0, 1, "192.168.0.1", "fail", 1558430842), (1, 1, "192.168.0.2", "fail", 1558430843),

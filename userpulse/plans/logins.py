@@ -223,18 +223,19 @@ def timer_bursts_as_arrived(
     first firing of its user at or after its own arrival, and failures flushed together form a
     burst; its alert is the buffer's head, the earliest arrival.
 
-    Three scans compute this without joins: the next arrival that sets a new high event time,
+    Scans compute this without joins: the next arrival that sets a new high event time,
     the first arrival at or past each timer, and per user the first firing at or after each
-    failure. Columns: user_id, failures, first (struct login_id, ip, event_time).
+    failure. A scan reads its input several times, so each one's result is stored in the shared folder
+    for the next. Columns: user_id, failures, first (struct login_id, ip, event_time).
     """
-    events = logins.withColumn("_us", F.unix_micros("event_time"))
+    events = saved(logins.withColumn("_us", F.unix_micros("event_time")), "arrivals")
     highs = arrival_high_water(events, ["login_id"], "login_id", "_us", "_high", target_rows)
     lifts = highs.withColumn("_lift", F.col("_high").isNull() | (F.col("_us") > F.col("_high")))
-    lifts = lifts.withColumn("_stream", F.lit(0))
-    with_next_lift = sequences.keyed_scan(
+    lifts = saved(lifts.drop("_high").withColumn("_stream", F.lit(0)), "arrivals")
+    with_next_lift = saved(sequences.keyed_scan(
         lifts, ["_stream"], "login_id", ["login_id"],
         F.when(F.col("_lift"), F.col("login_id")), "min", True, "_next_lift", target_rows,
-    )
+    ), "arrivals")
 
     failures = with_next_lift.where(F.col("event_type") == FAIL)
     fire_at_us = F.col("_us") + F.lit(within_micros + WATERMARK_LAG_MICROS)
@@ -254,7 +255,7 @@ def timer_bursts_as_arrived(
     fire = F.when(F.col("_reached") > F.col("login_id"), F.col("_reached")).when(
         F.col("_reached").isNotNull(), F.col("_next_lift")
     )
-    timed = reached.select("user_id", "login_id", "ip", "event_time", fire.alias("_fire"))
+    timed = saved(reached.select("user_id", "login_id", "ip", "event_time", fire.alias("_fire")), "timers")
     arrivals = timed.select("user_id", "login_id", "ip", "event_time", F.col("login_id").alias("_pos"), F.lit(0).alias("_kind"))
     firings = timed.where(F.col("_fire").isNotNull()).select(
         "user_id", "login_id", F.col("_fire").alias("_pos"), F.lit(1).alias("_kind")
