@@ -12,11 +12,15 @@ come out even if the key receives no further events.
 
 All times inside the state are epoch microseconds, so no timestamp ever has to fit pandas'
 nanosecond range.
+
+Most users and orders have a few events only, and calling Python costs far more than such a key's events.
+So keys are dealt to ``GROUPS`` groups, and a call handles all keys of a group that have something to do.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,6 +36,9 @@ DELAY_MS = 1
 HORIZON_US = 2_000_000
 DEADLINE_US = 900_000_000
 
+# Keys share so many groups, each with one state.
+GROUPS = 4096
+
 # Before any event has been read, no event is late.
 NO_CLOCK = -(2**63)
 # Spark's watermark column has to fit pandas' timestamps, which end in 2262. From 2200 on (in
@@ -41,19 +48,24 @@ _SLOW_BITS = 13
 
 PAIR_SCHEMA = "first_login_id bigint, next_login_id bigint, user_id bigint, ip string, event_type string"
 PAIR_STATE = (
-    "ids array<bigint>, times array<bigint>, types array<string>, ips array<string>, "
-    "last_id bigint, last_us bigint, last_type string, last_ip string"
+    "keys array<bigint>, dues array<bigint>, "
+    "ids array<array<bigint>>, times array<array<bigint>>, types array<array<string>>, ips array<array<string>>, "
+    "last_id array<bigint>, last_us array<bigint>, last_type array<string>, last_ip array<string>"
 )
 
 ALERT_SCHEMA = "login_id bigint, user_id bigint, ip string, event_time_us bigint"
-BURST_STATE = "ids array<bigint>, times array<bigint>, ips array<string>, clock_us bigint"
+BURST_STATE = (
+    "keys array<bigint>, dues array<bigint>, "
+    "ids array<array<bigint>>, times array<array<bigint>>, ips array<array<string>>, clock_us array<bigint>"
+)
 
 OUTCOME_SCHEMA = (
     "create_event_id bigint, order_id bigint, outcome string, create_us bigint, pay_event_id bigint, pay_us bigint"
 )
 ORDER_STATE = (
-    "create_ids array<bigint>, create_times array<bigint>, settled array<boolean>, "
-    "pay_ids array<bigint>, pay_times array<bigint>"
+    "keys array<bigint>, dues array<bigint>, "
+    "create_ids array<array<bigint>>, create_times array<array<bigint>>, settled array<array<boolean>>, "
+    "pay_ids array<array<bigint>>, pay_times array<array<bigint>>"
 )
 
 
@@ -79,19 +91,54 @@ def _wake_after(state: GroupState, us: int, horizon_us: int) -> None:
     state.setTimeoutTimestamp(max(at_ms, int(state.getCurrentWatermarkMs()) + 1))
 
 
-def _arrived(batches: Iterator[pd.DataFrame]) -> list[tuple]:
-    """New events as (us, id, type, ip) in order of time and id, one per id."""
-    events = {}
+def _arrived(batches: Iterator[pd.DataFrame]) -> dict[int, list[tuple]]:
+    """New events of each key as (us, id, type, ip) in order of time and id, one per id."""
+    events: dict[int, dict] = defaultdict(dict)
     for pdf in batches:
         text = pdf[["type", "ip"]].astype(object)
         text = text.where(text.notna(), None)
-        for us, i, kind, ip in zip(pdf["us"].tolist(), pdf["id"].tolist(), text["type"], text["ip"], strict=True):
-            events[i] = (us, i, kind, ip)
-    return sorted(events.values(), key=lambda e: e[:2])
+        columns = pdf["key"].tolist(), pdf["us"].tolist(), pdf["id"].tolist(), text["type"], text["ip"]
+        for key, us, i, kind, ip in zip(*columns, strict=True):
+            events[key][i] = (us, i, kind, ip)
+    return {key: sorted(found.values(), key=lambda e: e[:2]) for key, found in events.items()}
+
+
+def _each_key(step, columns: list[str], horizon_us: int):
+    """A state function for a group of keys from ``step``, which handles one key.
+
+    ``step(key, new, old, clock)`` takes a key's new events, its state (or None) and the event clock. It
+    gives the rows to emit, the new state (None to forget the key) and when to call it again. The group's
+    state holds the keys, when each is due, and a list of each field of their states.
+    """
+    def handle(_group, batches, state: GroupState):
+        clock = _clock_us(state, horizon_us)
+        keys, dues, *fields = state.get if state.exists else ([], [])
+        kept = {key: (due, old) for key, due, *old in zip(keys, dues, *fields, strict=True)}
+        new = _arrived(batches)
+        out = []
+        for key in [*new, *(key for key, (due, _) in kept.items() if due < clock and key not in new)]:
+            rows, after, due = step(key, new.get(key, []), kept[key][1] if key in kept else None, clock)
+            out += rows
+            if after is not None:
+                kept[key] = (due, after)
+            else:
+                kept.pop(key, None)
+        if kept:
+            olds = [list(x) for x in zip(*(old for _, old in kept.values()), strict=True)]
+            state.update((list(kept), [due for due, _ in kept.values()], *olds))
+            _wake_after(state, min(due for due, _ in kept.values()), horizon_us)
+        elif state.exists:
+            state.remove()
+        if out:
+            # Ids and times may be missing, and must not become fractions for that.
+            frame = pd.DataFrame(out, columns=columns, dtype=object)
+            yield frame.astype({c: "Int64" for c in columns if c.endswith(("_id", "_us"))})
+
+    return handle
 
 
 def _keyed_events(events: DataFrame, key: str, id_col: str, delay_ms: int, horizon_us: int, keep=None) -> DataFrame:
-    """Project events to (key, id, us, type, ip, clock) with a watermark on ``clock``."""
+    """Project events to (group, key, id, us, type, ip, clock) with a watermark on ``clock``."""
     us = F.unix_micros("event_time")
     start = F.lit(_SLOW_FROM_US)
     slowed = F.when(us > start, start + F.shiftright(us - start, _SLOW_BITS)).otherwise(us)
@@ -103,7 +150,8 @@ def _keyed_events(events: DataFrame, key: str, id_col: str, delay_ms: int, horiz
         timed = timed.where(after_watermark(keep, "clock"))
     ip = F.col("ip") if "ip" in events.columns else F.lit(None).cast("string")
     return timed.select(
-        F.col(key),
+        F.pmod(F.xxhash64(key), F.lit(GROUPS)).alias("group"),
+        F.col(key).alias("key"),
         F.col(id_col).alias("id"),
         us.alias("us"),
         F.col("event_type").alias("type"),
@@ -116,25 +164,23 @@ def _keyed_events(events: DataFrame, key: str, id_col: str, delay_ms: int, horiz
 # Back-to-back failures of one key less than HORIZON_US apart.
 
 
-def _pairs(key, batches, state: GroupState):
+def _pairs(key, new, old, clock):
     """What follows an event is final once the clock is past the next event, or HORIZON_US on. So
     events are released in order up to the clock, and a late one still counts if it comes after the
     last one released."""
-    clock = _clock_us(state, HORIZON_US)
     waiting, last = [], None
-    if state.exists:
-        s = state.get
-        waiting = list(zip(s[1], s[0], s[2], s[3], strict=True))
-        last = (s[5], s[4], s[6], s[7]) if s[4] is not None else None
+    if old:
+        waiting = list(zip(old[1], old[0], old[2], old[3], strict=True))
+        last = (old[5], old[4], old[6], old[7]) if old[4] is not None else None
     known = {e[1] for e in waiting}
-    new = [e for e in _arrived(batches) if e[1] not in known]
+    new = [e for e in new if e[1] not in known]
     out = []
 
     def release(events):
         nonlocal last
         for event in events:
             if last and last[2] == event[2] == "fail" and event[0] - last[0] < HORIZON_US:
-                out.append((last[1], event[1], key[0], last[3], event[2]))
+                out.append((last[1], event[1], key, last[3], event[2]))
             last = event
 
     release(e for e in waiting if e[0] < clock)
@@ -143,14 +189,11 @@ def _pairs(key, batches, state: GroupState):
     late = [e for e in new if e[0] < clock and e[0] + HORIZON_US > clock]
     release([e for e in late if last is None or e[:2] > last[:2]])
     waiting = sorted([e for e in waiting + new if e[0] >= clock], key=lambda e: e[:2])
-    if waiting or last:
-        us, ids, types, ips = (list(x) for x in zip(*waiting, strict=True)) if waiting else ([], [], [], [])
-        state.update((ids, us, types, ips, *((last[1], last[0], last[2], last[3]) if last else (None,) * 4)))
-        _wake_after(state, us[0] if waiting else last[0] + HORIZON_US, HORIZON_US)
-    elif state.exists:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=["first_login_id", "next_login_id", "user_id", "ip", "event_type"])
+    if not waiting and not last:
+        return out, None, None
+    us, ids, types, ips = (list(x) for x in zip(*waiting, strict=True)) if waiting else ([], [], [], [])
+    after = (ids, us, types, ips, *((last[1], last[0], last[2], last[3]) if last else (None,) * 4))
+    return out, after, us[0] if waiting else last[0] + HORIZON_US
 
 
 def consecutive_failures_stream(logins: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
@@ -158,8 +201,9 @@ def consecutive_failures_stream(logins: DataFrame, delay_ms: int = DELAY_MS) ->
     login events (login_id, user_id, ip, event_type, event_time); append mode."""
     ship_package(logins.sparkSession)
     keyed = _keyed_events(logins, "user_id", "login_id", delay_ms, HORIZON_US)
-    return keyed.groupBy("user_id").applyInPandasWithState(
-        _pairs, PAIR_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    columns = ["first_login_id", "next_login_id", "user_id", "ip", "event_type"]
+    return keyed.groupBy("group").applyInPandasWithState(
+        _each_key(_pairs, columns, HORIZON_US), PAIR_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -173,17 +217,16 @@ def _flush_us(times: list[int], us: int) -> int:
     return (min(times[at], us) if at < len(times) else us) + HORIZON_US
 
 
-def _bursts(key, batches, state: GroupState):
+def _bursts(key, new, old, clock):
     """A burst is final once the clock is past its flush time. Failures stay for twice HORIZON_US,
     so that a late one finds the burst it belongs to, open or final."""
-    clock = _clock_us(state, HORIZON_US)
     kept, before = [], clock
-    if state.exists:
-        ids, us, ips, before = state.get
+    if old:
+        ids, us, ips, before = old
         kept = list(zip(us, ids, ips, strict=True))
     known = {e[1] for e in kept}
     times = [e[0] for e in kept]
-    for us, i, _, ip in _arrived(batches):
+    for us, i, _, ip in new:
         if i not in known and _flush_us(times, us) >= clock:
             insort(times, us)
             kept.append((us, i, ip))
@@ -193,18 +236,15 @@ def _bursts(key, batches, state: GroupState):
     for event in kept:
         bursts.setdefault(_flush_us(times, event[0]), []).append(event)
     out = [
-        (events[0][1], key[0], events[0][2], events[0][0])
+        (events[0][1], key, events[0][2], events[0][0])
         for flush, events in bursts.items() if before <= flush < clock and len(events) > 1
     ]
     kept = [e for e in kept if e[0] + 2 * HORIZON_US >= clock]
-    if kept:
-        state.update(([e[1] for e in kept], [e[0] for e in kept], [e[2] for e in kept], clock))
-        flushes = [flush for flush in bursts if flush >= clock]
-        _wake_after(state, min(flushes) if flushes else kept[-1][0] + 2 * HORIZON_US, HORIZON_US)
-    elif state.exists:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=["login_id", "user_id", "ip", "event_time_us"])
+    if not kept:
+        return out, None, None
+    flushes = [flush for flush in bursts if flush >= clock]
+    after = ([e[1] for e in kept], [e[0] for e in kept], [e[2] for e in kept], clock)
+    return out, after, min(flushes) if flushes else kept[-1][0] + 2 * HORIZON_US
 
 
 def burst_alerts_stream(logins: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
@@ -213,8 +253,9 @@ def burst_alerts_stream(logins: DataFrame, delay_ms: int = DELAY_MS) -> DataFram
     events enter the bursts."""
     ship_package(logins.sparkSession)
     keyed = _keyed_events(logins, "user_id", "login_id", delay_ms, HORIZON_US, keep=F.col("event_type") == "fail")
-    alerts = keyed.groupBy("user_id").applyInPandasWithState(
-        _bursts, ALERT_SCHEMA, BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    columns = ["login_id", "user_id", "ip", "event_time_us"]
+    alerts = keyed.groupBy("group").applyInPandasWithState(
+        _each_key(_bursts, columns, HORIZON_US), ALERT_SCHEMA, BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return alerts.select("login_id", "user_id", "ip", F.timestamp_micros("event_time_us").alias("event_time"))
 
@@ -223,18 +264,16 @@ def burst_alerts_stream(logins: DataFrame, delay_ms: int = DELAY_MS) -> DataFram
 # Order payment outcomes: first pay after each create, success if under DEADLINE_US later.
 
 
-def _outcomes(key, batches, state: GroupState):
+def _outcomes(key, new, old, clock):
     """A create is settled once the clock is past its first pay or has reached its deadline. Creates
     and pays stay until DEADLINE_US after them: a late create still finds its pay, a late pay its
     open creates, and a repeated create is known."""
-    clock = _clock_us(state, DEADLINE_US)
     creates: dict[int, tuple[int, bool]] = {}
     pays: dict[int, int] = {}
-    if state.exists:
-        s = state.get
-        creates = dict(zip(s[0], zip(s[1], s[2], strict=True), strict=True))
-        pays = dict(zip(s[3], s[4], strict=True))
-    for us, i, kind, _ in _arrived(batches):
+    if old:
+        creates = dict(zip(old[0], zip(old[1], old[2], strict=True), strict=True))
+        pays = dict(zip(old[3], old[4], strict=True))
+    for us, i, kind, _ in new:
         if us + DEADLINE_US > clock:
             if kind == "create":
                 creates.setdefault(i, (us, False))
@@ -248,9 +287,9 @@ def _outcomes(key, batches, state: GroupState):
         at = bisect_left(in_order, (us, i))
         paid_us, pay = in_order[at] if at < len(in_order) else (None, None)
         if pay is not None and paid_us < clock and paid_us - us < DEADLINE_US:
-            out.append((i, key[0], "success", us, pay, paid_us))
+            out.append((i, key, "success", us, pay, paid_us))
         elif us + DEADLINE_US <= clock:
-            out.append((i, key[0], "timeout", us, None, None))
+            out.append((i, key, "timeout", us, None, None))
         else:
             # The deadline itself is enough for a timeout, so wake when it is reached.
             due = us + DEADLINE_US - 1
@@ -259,18 +298,14 @@ def _outcomes(key, batches, state: GroupState):
         creates[i] = (us, True)
     creates = {i: c for i, c in creates.items() if c[0] + DEADLINE_US > clock}
     pays = {i: us for i, us in pays.items() if us + DEADLINE_US > clock}
-    if creates or pays:
-        state.update((
-            list(creates), [c[0] for c in creates.values()], [c[1] for c in creates.values()],
-            list(pays), list(pays.values()),
-        ))
-        latest = max([c[0] for c in creates.values()] + list(pays.values()))
-        _wake_after(state, min(wakes) if wakes else latest + DEADLINE_US, DEADLINE_US)
-    elif state.exists:
-        state.remove()
-    if out:
-        frame = pd.DataFrame(out, columns=["create_event_id", "order_id", "outcome", "create_us", "pay_event_id", "pay_us"])
-        yield frame.astype({"pay_event_id": "Int64", "pay_us": "Int64"})
+    if not creates and not pays:
+        return out, None, None
+    after = (
+        list(creates), [c[0] for c in creates.values()], [c[1] for c in creates.values()],
+        list(pays), list(pays.values()),
+    )
+    latest = max([c[0] for c in creates.values()] + list(pays.values()))
+    return out, after, min(wakes) if wakes else latest + DEADLINE_US
 
 
 def payment_outcomes_stream(orders: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
@@ -279,8 +314,9 @@ def payment_outcomes_stream(orders: DataFrame, delay_ms: int = DELAY_MS) -> Data
     ship_package(orders.sparkSession)
     keep = F.col("event_type").isin("create", "pay")
     keyed = _keyed_events(orders, "order_id", "order_event_id", delay_ms, DEADLINE_US, keep)
-    outcomes = keyed.groupBy("order_id").applyInPandasWithState(
-        _outcomes, OUTCOME_SCHEMA, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    columns = ["create_event_id", "order_id", "outcome", "create_us", "pay_event_id", "pay_us"]
+    outcomes = keyed.groupBy("group").applyInPandasWithState(
+        _each_key(_outcomes, columns, DEADLINE_US), OUTCOME_SCHEMA, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return outcomes.select(
         "create_event_id",
