@@ -147,3 +147,13 @@ def test_as_arrived_drops_a_late_message_only_from_windows_closed_on_arrival(spa
     # Windows ending at or before 01:05:01 had closed when item 5 arrived; 01:10 .. 02:00 had not.
     assert ends[0] == utc(2017, 11, 26, 1, 10) and len(ends) == 11
     assert leaderboards.hot_items(spark, folder).where(F.col("item_id") == 5).count() == 12
+
+
+def test_window_counts_shuffle_changes_instead_of_a_row_for_each_window(spark):
+    # One item's views, a far stray time among them: two changes for each five minutes, however many windows.
+    lines = [f"1,10,3,pv,{1_511_658_000 + 300 * i}" for i in range(3)] + ["1,10,3,pv,1511658000000"]
+    folder = write_tables(spark, behavior_feed=feed_rows(lines))
+    found = leaderboards.item_window_counts(spark, folder)
+    assert "precisetimestampconversion" not in found._jdf.queryExecution().analyzed().toString().lower()
+    counts = sorted(r.view_count for r in found.select("view_count").collect())
+    assert counts == sorted([1, 2, *[3] * 10, 2, 1] + [1] * 12)
