@@ -57,3 +57,11 @@ def test_keyed_scan_shuffles_events_once(spark):
     assert "Join" not in plan
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_filters_do_not_parse_the_text_again(spark):
+    folder = tables_dir("sf0.001")
+    for job, parser in ((leaderboards.hot_items, "timestamp_seconds("), (leaderboards.hot_urls, "+0000")):
+        plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        scan = [line for line in plan.splitlines() if parser in line]
+        assert len(scan) == 1 and "Generate" in scan[0], plan
