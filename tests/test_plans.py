@@ -65,3 +65,8 @@ def test_filters_do_not_parse_the_text_again(spark):
         plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
         scan = [line for line in plan.splitlines() if parser in line]
         assert len(scan) == 1 and "Generate" in scan[0], plan
+
+
+def test_deduplication_keeps_its_number_of_tasks(spark):
+    messages = feeds.parse_behavior_feed(spark, tables_dir("sf0.001"))
+    assert messages.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
