@@ -177,6 +177,13 @@ def test_repeated_passages_equal_a_set_of_windows(docs, none, monkeypatch, commo
     assert substrings.without_repeats(none).count() == 0
 
 
+def test_copies_of_a_passage_do_not_meet_in_one_task(spark):
+    spans = substrings.repeated_spans(rows_of(spark, [PROSE[9]] * 30), "doc_id", "text")
+    # Copies are told from the first one in a stored step, which deals them out by their places.
+    assert "Join" not in spans._jdf.queryExecution().optimizedPlan().toString()
+    assert spans.select("id").distinct().count() == 29
+
+
 def test_host_rules_measures_and_verdicts(spark, none):
     odd = ["a a a a b\n\n a b\na b\n#$ <x>", *TEXTS]
     found = by_key(hosts.judge(rows_of(spark, odd)))

@@ -132,11 +132,13 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             "d1": F.xxhash64("words"), "d2": F.xxhash64("words", F.lit(1)),
             "place": F.col("id").cast("decimal(20,0)") * F.lit(2**32).cast("decimal(11,0)") + F.col("start"),
         }), "segments")
-    firsts = segments.groupBy("d1", "d2").agg(F.min("place").alias("first"))
-    again = segments.drop("words").join(firsts, ["d1", "d2"]).where("place > first").select(
-        "id", "start", (F.col("start") + F.col("n_words")).alias("end"))
-    distinct = saved(segments.join(firsts.withColumnRenamed("first", "place"), ["d1", "d2", "place"]).select(
-        "id", "start", "n_words", "words", F.coalesce("anchor", "d1").alias("anchor")), "distinct")
+    # Places differ, so the copies of a common passage are dealt to all tasks when they meet the first ones.
+    firsts = segments.groupBy("d1", "d2").agg(F.min("place").alias("place")).withColumn("first", F.lit(True))
+    marked = saved(segments.join(firsts, ["d1", "d2", "place"], "left").select(
+        "id", "start", "n_words", F.coalesce("first", F.lit(False)).alias("first"),
+        F.coalesce("anchor", "d1").alias("anchor"), F.when(F.col("first"), F.col("words")).alias("words")), "marked")
+    again = marked.where("not first").select("id", "start", (F.col("start") + F.col("n_words")).alias("end"))
+    distinct = marked.where("first")
     n_shards = distinct.agg(F.ceil(F.sum("n_words") / SHARD_WORDS)).first()[0] or 1
     shard = F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard")
     found = distinct.select("id", "start", "words", shard).groupBy("shard").applyInArrow(
