@@ -45,3 +45,11 @@ def test_a_late_message_corrects_its_window_once(spark):
     # A day without messages.
     catchup.catch_up(spark, folder, date(2023, 3, 9), state)
     assert sorted(spark_rows(catchup.leaderboard(spark, state))[1]) == after
+
+
+def test_a_view_is_stored_once_and_not_for_each_window(spark):
+    rows = [(0, 0, datetime(2023, 3, 6, tzinfo=timezone.utc), "t", f"1,5,7,pv,{NOON}")]
+    state = f"{work_dir(spark)}/catch-up-steps"
+    catchup.catch_up(spark, write_tables(spark, behavior_feed=rows), FIRST, state)
+    assert catchup.leaderboard(spark, state).count() == 12
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{state}/runs/*/steps").count() == 1

@@ -12,10 +12,10 @@ import uuid
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userpulse.functions.timeutil import MICROS_PER_DAY, floor_div, utc_day
+from userpulse.functions.timeutil import MICROS_PER_DAY, duration_micros, floor_div, utc_day
 from userpulse.operators import windows
 from userpulse.plans import feeds, leaderboards
 from userpulse.session import work_dir
@@ -23,10 +23,22 @@ from userpulse.sources.tables import read_table
 from userpulse.streaming.common import path_exists
 
 BOARD = "window_end timestamp, rank int, item_id long, view_count long"
-# Counts lie in this many folders by the day of their window, so that a run reads only those of the days it
-# corrects. Stray event times can't make more of them.
+# Views are counted by item and slide step, not by window: a window's count is the sum of its steps. The counts
+# lie in this many folders by day, so that a run reads only those of the days it corrects. Stray event times
+# can't make more of them.
 PARTS = 64
-COUNTS = "window_end timestamp, item_id long, view_count long, part int"
+STEPS = "at timestamp, item_id long, view_count long, part int"
+SLIDE_MICROS = duration_micros(leaderboards.ITEM_SLIDE)
+WINDOW_STEPS = duration_micros(leaderboards.ITEM_WINDOW) // SLIDE_MICROS
+
+
+def _step(time_col: str) -> Column:
+    """The number of the slide step that an instant lies in."""
+    return floor_div(F.unix_micros(time_col), SLIDE_MICROS)
+
+
+def _part(step: Column) -> Column:
+    return F.pmod(floor_div(step, MICROS_PER_DAY // SLIDE_MICROS), F.lit(PARTS)).cast("int")
 
 
 def _finished(spark: SparkSession, folder: str) -> list[tuple[date, str]]:
@@ -69,27 +81,34 @@ def catch_up(spark: SparkSession, tables_dir: str, day: date, folder: str) -> No
     start, end = (F.lit(f"{d} 00:00:00+00:00").cast("timestamp") for d in (day, day + timedelta(days=1)))
     new = (F.col("msg_time") >= start) & (F.col("msg_time") < end) & (F.col("behavior") == "pv")
     views = feeds.behavior(spark, tables_dir, new, ["item_id", "event_time", "msg_time"])
-    counts = windows.sliding_counts(views, "event_time", ["item_id"], leaderboards.ITEM_WINDOW, leaderboards.ITEM_SLIDE)
-    part = F.pmod(floor_div(F.unix_micros("window_end"), MICROS_PER_DAY), F.lit(PARTS)).cast("int")
-    counts.select("window_end", "item_id", "view_count", part.alias("part")).repartition("part", "item_id").write \
-        .partitionBy("part").parquet(f"{run}/counts")
-
-    counts = spark.read.schema(COUNTS).parquet(f"{run}/counts")
-    changed = counts.select("window_end").distinct()
+    # ``at`` is one of the instants in the step.
+    steps = views.groupBy("item_id", _step("event_time").alias("step")).agg(
+        F.min("event_time").alias("at"), F.count(F.lit(1)).alias("view_count"))
+    steps.select("at", "item_id", "view_count", _part(F.col("step")).alias("part")).repartition("part", "item_id").write \
+        .partitionBy("part").parquet(f"{run}/steps")
+
+    steps = spark.read.schema(STEPS).parquet(f"{run}/steps")
+    gained, before = steps.select(_step("at").alias("step")).distinct(), F.col("step") - (WINDOW_STEPS - 1)
+    changed = gained.select(F.explode(F.sequence(before, "step")).alias("window")).distinct()
     if runs:
-        parts = [row["part"] for row in counts.select("part").distinct().collect()]
+        # All steps that share a window with one that gained something.
+        near = gained.select(F.explode(F.sequence(before, F.col("step") + (WINDOW_STEPS - 1))).alias("step")).distinct()
+        parts = [row["part"] for row in near.select(_part(F.col("step")).alias("part")).distinct().collect()]
         # Each run's folder is read as a table of its own, as they share no common root.
         earlier = reduce(DataFrame.unionByName, (
-            spark.read.schema(COUNTS).parquet(f"{old}/counts").where(F.col("part").isin(parts)) for _, old in runs))
-        counts = counts.unionByName(earlier.join(changed, "window_end", "left_semi").select(counts.columns))
-    total = counts.groupBy("window_end", "item_id").agg(F.sum("view_count").alias("view_count"))
+            spark.read.schema(STEPS).parquet(f"{old}/steps").where(F.col("part").isin(parts)) for _, old in runs))
+        steps = steps.unionByName(
+            earlier.withColumn("step", _step("at")).join(near, "step", "left_semi").select(steps.columns))
+    total = windows.sliding_counts(
+        steps, "at", ["item_id"], leaderboards.ITEM_WINDOW, leaderboards.ITEM_SLIDE, amount=F.col("view_count"))
+    total = total.withColumn("window", _step("window_start")).join(changed, "window", "left_semi")
     order = [F.col("view_count").desc(), F.col("item_id").asc()]
     ranked = windows.top_n(total, "window_end", order, leaderboards.TOP_N)
     ranked.select("window_end", "rank", "item_id", "view_count").write.parquet(f"{run}/changed")
 
     board = spark.read.schema(BOARD).parquet(f"{run}/changed")
-    kept = leaderboard(spark, folder).join(changed, "window_end", "left_anti").select(board.columns)
-    kept.unionByName(board).write.parquet(f"{run}/leaderboard")
+    kept = leaderboard(spark, folder).join(board.select("window_end").distinct(), "window_end", "left_anti")
+    kept.select(board.columns).unionByName(board).write.parquet(f"{run}/leaderboard")
     spark.createDataFrame([(day, name)], "run_day date, run string").coalesce(1).write.mode("append").parquet(
         f"{folder}/finished")
 
