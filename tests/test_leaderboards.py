@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, tables_dir
 from tables import feed_rows, log_rows, write_tables
+from userpulse.operators import windows
 from userpulse.plans import behavior, leaderboards
 
 # Behaviour lines: a filtered 'buy', a tie at the cut and an event on a window boundary.
@@ -157,3 +158,13 @@ def test_window_counts_shuffle_changes_instead_of_a_row_for_each_window(spark):
     assert "precisetimestampconversion" not in found._jdf.queryExecution().analyzed().toString().lower()
     counts = sorted(r.view_count for r in found.select("view_count").collect())
     assert counts == sorted([1, 2, *[3] * 10, 2, 1] + [1] * 12)
+
+
+def test_keys_far_from_the_first_ranks_are_left_out_before_ranking(spark):
+    rows = [("a", f"/{i}", n) for i, n in enumerate([9, 7, 5, 5, 4, 1, 1])] + [("b", f"/{i}", 1) for i in range(5)]
+    rows += [("c", "/0", 8), ("c", "/1", 1), (None, "/0", 3)]
+    counts = spark.createDataFrame(rows, "site string, url string, view_count long")
+    found = windows.contenders(counts, ["site"], "view_count", 3)
+    assert found.columns == counts.columns
+    # Ties stay, and so do groups in which a count of one may be enough.
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, rows[:4] + rows[7:]))
