@@ -1,5 +1,7 @@
 """Ingestion: typed rows and quarantines, on crafted odd rows and against SQL on the tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +150,14 @@ def test_extreme_epochs_are_quarantined_and_stop_no_job(spark):
         [(0, i, None, "user-behavior", f"1,2,3,pv,{t}") for i, t in enumerate(extremes)], schemas.BEHAVIOR_FEED)
     parsed = ingest.parse_behavior(feed.select("kafka_partition", "msg_offset", "value")).collect()
     assert [r.reason for r in parsed] == ["bad_integer"] * 3
+
+
+def test_a_field_is_cut_out_of_its_message_once(spark):
+    from userpulse.operators import ingest
+
+    messages = spark.createDataFrame([(0, 0, "1,2,3,pv,1511658000")], "kafka_partition int, msg_offset long, value string")
+    parsed = ingest.parse_behavior(messages, with_reason=False).where("event_time is not null and user_id is not null")
+    assert parsed.count() == 1 and parsed.columns == [*messages.columns, *ingest.BEHAVIOR_COLUMNS]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    # The text up to the end of the last field, from which the time is read.
+    assert len(re.findall(r"substring_index\(value#\d+, ,, 5\)", plan)) == 1
